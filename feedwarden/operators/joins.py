@@ -1,0 +1,15 @@
+"""Join helpers that broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-upload and per-feed tables up to this many rows are broadcast; beyond it the
+# join shuffles, and adaptive execution splits the partitions of very large files.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when ``max_rows`` (a proven upper bound) is small."""
+    return F.broadcast(df) if max_rows <= BROADCAST_MAX_ROWS else df
