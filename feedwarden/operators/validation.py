@@ -16,7 +16,8 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.cells import cell_at, passes, typed_value
+from feedwarden.functions.cells import (cell_at, datetime_value, double_value, float_value,
+                                        int_value, passes, typed_value)
 from feedwarden.operators.contracts import Contract, load_contracts, valid_contract_docs
 from feedwarden.operators.joins import bounded
 from feedwarden.operators.records import first_records, records
@@ -143,6 +144,36 @@ class Validation:
                    .when(F.col("rejected_rows") > 0, "bad_rows").otherwise("passed"))
         return v.withColumn("verdict", verdict)
 
+    # ------------------------------------------------------------ long form
+
+    @cached_property
+    def columns(self) -> DataFrame:
+        """One row per (feed, position) of every valid contract: names, type, required."""
+        return column_table(self.contracts, self.zone.uploads.sparkSession)
+
+    def cells_long(self, recs: DataFrame) -> DataFrame:
+        """One row per cell of each record after padding or cutting to the contract width.
+
+        Adds position, cell, column_name (original), out_name, type, required,
+        ``ok`` (the cell passes its check; null cells are ok), ``number`` (the value of
+        an int, float or double cell widened to double) and ``ts`` (a datetime cell's
+        value). The contract columns are joined by broadcast: one row per contract column.
+        """
+        exploded = recs.select("*", F.posexplode(padded(F.col("cells"), F.col("width")))
+                               .alias("position", "cell"))
+        j = exploded.join(F.broadcast(self.columns), ["feed", "position"])
+        cell, t = F.col("cell"), F.col("type")
+        number = (F.when(t == "int", int_value(cell).cast("double"))
+                  .when(t == "float", float_value(cell).cast("double"))
+                  .when(t == "double", double_value(cell)))
+        ts = F.when(t == "datetime", by_feed(
+            {f: c for f, c in self.contracts.items()
+             if any(x.type == "datetime" for x in c.columns)},
+            lambda c: datetime_value(cell, c.datetime_format)))
+        ok = (cell.isNull() | (t == "str") | ((t == "datetime") & ts.isNotNull()) |
+              (t.isin("int", "float", "double") & number.isNotNull()))
+        return j.select("*", number.alias("number"), ts.alias("ts"), ok.alias("ok"))
+
     # ---------------------------------------------------------- typed output
 
     def typed_columns(self, contract: Contract, cells: Column) -> list[Column]:
@@ -155,5 +186,14 @@ class Validation:
         return self.contracts[feed]
 
 
+def column_table(contracts: dict[str, Contract], spark) -> DataFrame:
+    """The compiled contracts as a table: one row per feed and column."""
+    rows = [(f, c.position, c.name, c.out_name, c.type, c.required)
+            for f, ct in sorted(contracts.items()) for c in ct.columns]
+    return spark.createDataFrame(
+        rows, "feed string, position int, column_name string, out_name string, "
+              "type string, required boolean")
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
