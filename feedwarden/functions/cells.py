@@ -21,17 +21,19 @@ from pyspark.sql import functions as F
 
 # One cell: a quoted cell (to the first unescaped quote, or the end of the line) plus
 # anything up to the next comma, or a run of non-commas. The lookbehind anchors every
-# cell at the line start or right after a comma, so empty cells are kept.
-CELL_PATTERN = r'(?<=^|,)("(?:[^"]|(?<=\\)")*(?:(?<!\\)"|\z)[^,]*|[^,]*)'
+# cell at the line start or right after a comma, so empty cells are kept. Possessive
+# quantifiers consume whole runs at once, so cells of many kilobytes do not recurse
+# once per character in the JVM's regex engine.
+CELL_PATTERN = r'(?<=^|,)("(?:[^"]++|(?<=\\)")*+(?:(?<!\\)"|\z)[^,]*+|[^,]*+)'
 
 # Opening quote, quoted content, closing unescaped quote.
-QUOTED_PATTERN = r'^"((?:[^"]|(?<=\\)")*)(?:(?<!\\)"|\z)'
+QUOTED_PATTERN = r'^"((?:[^"]++|(?<=\\)")*+)(?:(?<!\\)"|\z)'
 
-BLANK_PATTERN = r"^[ \t]*$"
+BLANK_PATTERN = r"^[ \t]*\z"
 
 # Numeric layouts accepted by the checks, tested after trimming spaces.
-INT_PATTERN = r"^[+-]?[0-9]+$"
-REAL_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)$|^nan$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+REAL_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)\z|^nan\z"
 
 BOM = "\ufeff"
 
