@@ -15,6 +15,42 @@ from feedwarden.plans.records import record_key
 from feedwarden.sources.tables import landing_zone
 
 
+# The same results stated in SQL over the tables (DuckDB dialect), to check the jobs.
+PATH_LINEAGE_SQL = """
+SELECT upload_id,
+       len(s) >= 6 AS well_formed,
+       CASE WHEN len(s) >= 6 THEN s[1] END AS source,
+       CASE WHEN len(s) >= 6 THEN s[2] END AS feed,
+       CASE WHEN len(s) >= 6 THEN s[3] END AS year,
+       CASE WHEN len(s) >= 6 THEN s[4] END AS month,
+       CASE WHEN len(s) >= 6 THEN s[5] END AS day,
+       CASE WHEN len(s) >= 6 THEN s[len(s)] END AS file_name,
+       CASE WHEN len(s) >= 6 THEN split_part(s[len(s)], '.', 1) END AS stem
+FROM (SELECT upload_id, string_split(file_path, '/') AS s FROM uploads)
+"""
+
+ROUTE_OUTPUTS_SQL = """
+SELECT upload_id,
+       concat_ws('/', s[1], s[2], s[3], s[4], s[5], split_part(s[len(s)], '.', 1) || '.parquet')
+         AS clean_path,
+       concat_ws('/', s[1], s[2], s[3], s[4], s[5], 'bad', s[len(s)] || '.bad') AS reject_path
+FROM (SELECT upload_id, string_split(file_path, '/') AS s FROM uploads)
+WHERE len(s) >= 6
+"""
+
+LINE_HYGIENE_SQL = """
+SELECT u.upload_id,
+       coalesce(count(l.line), 0) AS lines,
+       coalesce(count(*) FILTER (WHERE regexp_full_match(l.line, '[ \t]*\r?')), 0)
+         AS blank_lines,
+       coalesce(count(*) FILTER (WHERE suffix(l.line, chr(13))), 0) AS crlf_lines,
+       coalesce(bool_or(l.line_no = 1 AND prefix(l.line, chr(65279))), false) AS bom,
+       max(length(l.line))::INT AS max_line_chars
+FROM uploads u LEFT JOIN upload_lines l USING (upload_id)
+GROUP BY u.upload_id
+"""
+
+
 def path_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed file's path split into source, feed, date parts, file name and stem."""
     return U.path_lineage(landing_zone(spark, folder).uploads)
