@@ -2,8 +2,8 @@
 
 A file is its lines in line order. Blank lines are no records; the first record of a
 file is its header and the others are data records. The header of every file comes
-from one grouped aggregation (``min_by`` on the line number) that combines map-side,
-so a file holding a large share of all lines never lands in one task.
+from one grouped aggregation of line numbers that combines map-side, so a file
+holding a large share of all lines never lands in one task.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cells import clean_line, is_blank, split_cells
+from feedwarden.operators.joins import bounded
 
 
 def records(upload_lines: DataFrame) -> DataFrame:
@@ -22,12 +23,39 @@ def records(upload_lines: DataFrame) -> DataFrame:
             .select("upload_id", "line_no", "line", split_cells(F.col("text")).alias("cells")))
 
 
-def first_records(recs: DataFrame) -> DataFrame:
-    """Per upload with any record: header line number, header cells and record count."""
-    return recs.groupBy("upload_id").agg(
-        F.min("line_no").alias("header_line"),
-        F.min_by("cells", "line_no").alias("header_cells"),
-        F.count("*").alias("n_records"))
+def first_records(recs: DataFrame, max_uploads: int | None = None) -> DataFrame:
+    """Per upload with any record: header line number, header cells and record count.
+
+    The grouping keeps only numbers, so it is a hash aggregation that combines map-side
+    (a ``min_by`` over the cells would sort every record); the header records are then
+    picked out with a join on the per-file table. ``max_uploads``, a proven bound on
+    the files, lets that table be broadcast; without one, adaptive execution decides.
+    """
+    g = recs.groupBy("upload_id").agg(F.min("line_no").alias("line_no"),
+                                      F.count("*").alias("n_records"))
+    g = bounded(g, max_uploads) if max_uploads is not None else g
+    first = recs.join(g, ["upload_id", "line_no"])
+    return first.select("upload_id", F.col("line_no").alias("header_line"),
+                        F.col("cells").alias("header_cells"), "n_records")
+
+
+def headers(upload_lines: DataFrame, max_uploads: int) -> DataFrame:
+    """Like ``first_records`` but straight from the lines, for at most ``max_uploads`` files.
+
+    The grouping keeps only numbers (first record's line number and record count), so it
+    is a hash aggregation that combines map-side; a text-valued ``min_by`` would sort
+    every line instead. The header lines are then picked out with a join on the
+    per-file table, whose size bound decides between broadcast and shuffle, and only
+    those lines are split into cells.
+    """
+    text = clean_line(F.col("line"), F.col("line_no"))
+    kept = (upload_lines.select("upload_id", "line_no", text.alias("text"))
+            .where(~is_blank(F.col("text"))))
+    g = kept.groupBy("upload_id").agg(F.min("line_no").alias("line_no"),
+                                      F.count("*").alias("n_records"))
+    first = kept.join(bounded(g, max_uploads), ["upload_id", "line_no"])
+    return first.select("upload_id", F.col("line_no").alias("header_line"),
+                        split_cells(F.col("text")).alias("header_cells"), "n_records")
 
 
 def line_stats(upload_lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from feedwarden.functions.cells import (cell_at, datetime_value, double_value, f
                                         int_value, passes, typed_value)
 from feedwarden.operators.contracts import Contract, load_contracts, valid_contract_docs
 from feedwarden.operators.joins import bounded
-from feedwarden.operators.records import first_records, records
+from feedwarden.operators.records import headers, records
 from feedwarden.operators.uploads import (with_current, with_destinations, with_lineage,
                                           with_path_date)
 from feedwarden.sources.tables import LandingZone
@@ -92,7 +92,8 @@ class Validation:
         """One row per upload: lineage, current, destinations, header and its status."""
         u = with_path_date(with_destinations(with_lineage(with_current(self.zone.uploads))))
         u = u.join(F.broadcast(self.contract_frame()), "feed", "left")
-        u = u.join(first_records(self.records), "upload_id", "left")
+        u = u.join(headers(self.zone.upload_lines, self.upload_bound), "upload_id",
+                   "left")
         n = F.coalesce(F.col("n_records"), F.lit(0))
         hdr = F.col("header_cells")
         header_ok = (F.col("width").isNotNull() & (n > 0) & (F.size(hdr) == F.col("width")) &
