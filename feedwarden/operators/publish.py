@@ -45,8 +45,17 @@ from feedwarden.sources.tables import LandingZone
 REPORT_COLUMNS = ["upload_id", "file_path", "verdict", "data_rows", "valid_rows",
                   "rejected_rows", "published", "clean_path", "reject_path"]
 
-# Deliveries published at the same time; each is its own parallel Spark job.
-PUBLISH_THREADS = 8
+# Deliveries published at the same time; each is its own parallel Spark job. The
+# setting feedwarden.publish.threads overrides the default, which grows with the cluster.
+PUBLISH_THREADS_CONF = "feedwarden.publish.threads"
+MIN_PUBLISH_THREADS = 8
+
+
+def publish_threads(spark: SparkSession) -> int:
+    configured = spark.conf.get(PUBLISH_THREADS_CONF, None)
+    if configured:
+        return max(1, int(configured))
+    return max(MIN_PUBLISH_THREADS, spark.sparkContext.defaultParallelism // 4)
 
 
 class FeedValidationError(RuntimeError):
@@ -202,7 +211,7 @@ class Run:
             for r in summary.where("publishable").select(
                 "upload_id", "feed", "n_valid_rows", "n_data_rows", "clean_path",
                 "reject_path").collect()]
-        with ThreadPoolExecutor(PUBLISH_THREADS) as pool:
+        with ThreadPoolExecutor(publish_threads(self.spark)) as pool:
             list(pool.map(lambda d: self._publish_one(staged, d), deliveries))
 
         checked = F.col("status") == "checked"
