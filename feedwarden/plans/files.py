@@ -20,7 +20,7 @@ from feedwarden.sinks import writers
 from feedwarden.sources.files import read_landed_lines
 from feedwarden.sources.tables import LandingZone
 
-# The eight-column sample feed read by the parse-mode notebook: two text, two integer,
+# The eight-column sample feed of the parse-mode report: two text, two integer,
 # two floating-point and two datetime fields, all nullable.
 SAMPLE_FEED = "feed"
 SAMPLE_DATETIME_FORMAT = "yyyy/MM/dd HH:mm:ss"

@@ -1,8 +1,8 @@
 """The validation jobs: one feed, the whole landing zone, or one file by its path.
 
 Each reads the delivered files under a raw root, validates them against their feed's
-contract, publishes under a clean root and returns the per-file report. Like the
-original notebook, a job fails after publishing when some file did not pass; the
+contract, publishes under a clean root and returns the per-file report. A job
+fails after publishing when some file did not pass, so good rows are never held back; the
 raised ``FeedValidationError`` carries the report.
 """
 
