@@ -3,6 +3,8 @@
 The contracts are compiled on the driver into one literal column expression per feed;
 a ``CASE`` on the feed picks the right one per record, so every feed of the landing
 zone is checked in a single narrow pass over the lines with no Python in the loop.
+With many feeds the checks are instead read from a broadcast table of contract
+columns, so the expression does not grow with the number of feeds.
 
 Per file the plan is: path parts, whether the upload is current, whether its feed has
 a valid contract, and whether its header matches. Only files whose header matches
@@ -61,6 +63,52 @@ def errors_expr(contract: Contract, cells: Column) -> Column:
     return F.concat_ws("|", *msgs) if msgs else F.lit("")
 
 
+# Above this many contracted feeds the record check is driven by a table of contract
+# columns instead of one expression per feed, so the generated code stays the same size
+# however many feeds there are.
+TABLE_CHECK_FEEDS = 24
+
+CHECK_TABLE_SCHEMA = ("feed string, check_columns array<struct<name: string, "
+                      "position: int, type: string, required: boolean>>, check_format string")
+
+
+def check_table(contracts: dict[str, Contract], spark) -> DataFrame:
+    """One row per contracted feed: its columns (position order) and datetime layout."""
+    rows = [(name, [(c.name, c.position, c.type, c.required) for c in k.columns],
+             k.datetime_format) for name, k in sorted(contracts.items())]
+    return spark.createDataFrame(rows, CHECK_TABLE_SCHEMA)
+
+
+def table_errors_expr(contracts: dict[str, Contract], cells: Column) -> Column:
+    """The same messages as ``errors_expr``, read from ``check_columns``/``check_format``.
+
+    The expression branches on the type word and on the datetime layouts in use (a few),
+    never on the feed.
+    """
+    layouts = sorted({k.datetime_format for k in contracts.values()})
+    fmt = F.col("check_format")
+
+    def datetime_ok(cell: Column) -> Column:
+        ok = None
+        for layout in layouts:
+            test = datetime_value(cell, layout).isNotNull()
+            ok = F.when(fmt == layout, test) if ok is None else ok.when(fmt == layout, test)
+        return F.lit(False) if ok is None else ok.otherwise(F.lit(False))
+
+    def message(c: Column) -> Column:
+        cell = F.get(cells, c["position"])
+        kind = c["type"]
+        ok = (F.when(kind == "int", int_value(cell).isNotNull())
+              .when(kind == "float", float_value(cell).isNotNull())
+              .when(kind == "double", double_value(cell).isNotNull())
+              .when(kind == "datetime", datetime_ok(cell))
+              .otherwise(F.lit(True)))
+        return (F.when(cell.isNull(), F.when(c["required"], F.concat(c["name"], F.lit(" is null"))))
+                .when(~ok, F.concat(c["name"], F.lit(" is not "), kind)))
+
+    return F.array_join(F.transform(F.col("check_columns"), message), "|")
+
+
 def padded(cells: Column, width: Column) -> Column:
     """The cells padded with nulls or cut to ``width``."""
     return F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.get(cells, i))
@@ -115,12 +163,26 @@ class Validation:
         r = self.records.join(bounded(p, self.upload_bound), "upload_id")
         return r.where(F.col("line_no") > F.col("header_line")).drop("header_line")
 
-    def annotated(self, plan: DataFrame | None = None) -> DataFrame:
-        """Checked records with ``n_cells`` and the ``errors`` string."""
+    def annotated(self, plan: DataFrame | None = None, by_table: bool | None = None
+                  ) -> DataFrame:
+        """Checked records with ``n_cells`` and the ``errors`` string.
+
+        With few feeds each feed gets its own literal expression; with many (or when
+        ``by_table`` is set) the checks come from a broadcast table of contract columns.
+        """
         cells = F.col("cells")
-        err = by_feed(self.contracts, lambda c: errors_expr(c, cells))
-        return self.checked_records(plan).select(
-            "*", F.size(cells).cast("int").alias("n_cells"), err.alias("errors"))
+        recs = self.checked_records(plan)
+        if by_table is None:
+            by_table = len(self.contracts) > TABLE_CHECK_FEEDS
+        if not by_table:
+            err = by_feed(self.contracts, lambda c: errors_expr(c, cells))
+            return recs.select(
+                "*", F.size(cells).cast("int").alias("n_cells"), err.alias("errors"))
+        table = check_table(self.contracts, recs.sparkSession)
+        joined = recs.join(bounded(table, len(self.contracts)), "feed")
+        return joined.select(
+            *recs.columns, F.size(cells).cast("int").alias("n_cells"),
+            table_errors_expr(self.contracts, cells).alias("errors"))
 
     def row_counts(self, plan: DataFrame | None = None) -> DataFrame:
         """Per checked upload: data, valid and rejected rows (zeros for header-only)."""
