@@ -142,8 +142,9 @@ class Run:
         return self.spark.read.parquet(path)
 
     def _stage(self, plan: DataFrame) -> DataFrame:
-        """Checked data records of publishable uploads with their errors, partitioned by upload."""
-        annotated = self.validation.annotated(plan.where("publishable"))
+        """Checked data records of every checked upload with their errors, partitioned by
+        upload; colliding uploads are staged too so their counts are reported."""
+        annotated = self.validation.annotated(plan.where("status = 'checked'"))
         staged = annotated.select(
             "upload_id", "feed", padded(F.col("cells"), F.col("width")).alias("cells"), "errors")
         path = f"{self.folder}/staged"

@@ -67,3 +67,30 @@ def test_rerun_replaces_output_and_removes_stale_rejects(spark, zone, tmp_path,
                         ["widget_id", "label", "price", "made_at", ERROR_COLUMN])
     assert gone.count() == 0
     assert spark.read.parquet(f"{clean}/{rep['clean_path']}").count() == 1
+
+
+def test_colliding_deliveries_are_counted_but_written_nowhere(spark, zone, tmp_path, scratch):
+    from datetime import datetime
+
+    from conftest import HEADER
+    # Two made-up versions of one extract under names that share a clean destination.
+    v1 = "src/widgets/2024/02/01/widgets_20240201.v1.csv"
+    v2 = "src/widgets/2024/02/01/widgets_20240201.v2.csv"
+    files = {v1: [HEADER, "1,a,1.0,2024-02-01 10:00:00", "x,b,2.0,"],
+             v2: [HEADER, "1,a,1.0,2024-02-01 10:00:00"]}
+    raw = tmp_path / "raw"
+    for p, ls in files.items():
+        (raw / os.path.dirname(p)).mkdir(parents=True, exist_ok=True)
+        (raw / p).write_bytes("".join(x + "\n" for x in ls).encode())
+    listing = spark.createDataFrame(
+        [(21, v1, datetime(2024, 2, 2, 1)), (22, v2, datetime(2024, 2, 2, 2))],
+        "upload_id bigint, file_path string, landed_at timestamp")
+    clean = f"{scratch}/clean"
+    result = jobs.run_files(spark, str(raw), clean, zone.contract_docs, listing, fail=False)
+    report = {r["upload_id"]: r for r in result.report.collect()}
+    assert (report[21]["data_rows"], report[21]["valid_rows"], report[21]["rejected_rows"]) \
+        == (2, 1, 1)
+    assert (report[22]["data_rows"], report[22]["valid_rows"]) == (1, 1)
+    assert not report[21]["published"] and not report[22]["published"]
+    assert report[21]["clean_path"] is None and report[21]["reject_path"] is None
+    assert not os.path.exists(f"{clean}/src/widgets/2024/02/01")
