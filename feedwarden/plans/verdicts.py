@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.operators.joins import bounded
 from feedwarden.operators.validation import VERDICTS, Validation
 from feedwarden.plans.records import validation
 
@@ -67,6 +68,34 @@ def header_drift_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return h.select("upload_id", "feed", kind.alias("kind"))
 
 
+def contract_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of what feeds deliver their contracts check, one row per feed and header cell.
+
+    Over the headers of current, contracted files that hold a record: ``named`` says
+    whether the contract declares the cell as a column name (at any position), ``files``
+    counts the files whose header holds it, and ``named_share`` is the feed's share of
+    delivered header cells that the contract names. Unnamed cells are the columns that
+    arrive unchecked. Cells are counted per file and position, so the only rows that
+    travel are per-upload header cells, never data records.
+    """
+    v = validation(spark, folder)
+    h = v.plan.where("current AND well_formed AND width IS NOT NULL AND n_records > 0")
+    cells = h.select("feed", "upload_id", "expected",
+                     F.posexplode("header_cells").alias("pos", "header_cell"))
+    named = F.coalesce(F.array_contains("expected", F.col("header_cell")), F.lit(False))
+    cells = cells.select("feed", "upload_id", "header_cell", named.alias("named"))
+    per_feed = cells.groupBy("feed").agg(
+        F.count_distinct("upload_id").alias("feed_files"),
+        (F.count_if("named") / F.count("*")).alias("named_share"))
+    per_cell = cells.groupBy("feed", "header_cell").agg(
+        F.bool_or("named").alias("named"),
+        F.count_distinct("upload_id").alias("files"))
+    return per_cell.join(bounded(per_feed, len(v.contracts)), "feed").select(
+        "feed", "header_cell", "named", F.col("files").cast("bigint").alias("files"),
+        F.col("feed_files").cast("bigint").alias("feed_files"),
+        F.col("named_share").cast("double").alias("named_share"))
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Data, valid and rejected rows of every checked upload."""
     return validation(spark, folder).row_counts()

@@ -61,3 +61,15 @@ def test_table_driven_check_on_delivered_tables(spark):
     by_table = v.annotated(by_table=True).select("upload_id", "line_no", "errors")
     assert per_feed.exceptAll(by_table).count() == 0
     assert by_table.exceptAll(per_feed).count() == 0
+
+
+def test_contract_coverage_counts_named_and_unchecked_header_cells(spark, zone_dir):
+    rows = verdicts.contract_coverage(spark, zone_dir).collect()
+    got = {r["header_cell"]: (r["named"], r["files"]) for r in rows}
+    # Current widgets files holding a record: uploads 5 and 6 carry the contract's header,
+    # upload 2 spells the first column differently; upload 7 is empty.
+    assert got == {"widget id": (True, 2), "label": (True, 3), "price": (True, 3),
+                   "made_at": (True, 3), "widget_id": (False, 1)}
+    assert {r["feed"] for r in rows} == {"widgets"}
+    assert {r["feed_files"] for r in rows} == {3}
+    assert {round(r["named_share"], 9) for r in rows} == {round(11 / 12, 9)}
