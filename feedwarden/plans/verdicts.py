@@ -96,6 +96,30 @@ def contract_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.col("named_share").cast("double").alias("named_share"))
 
 
+def publish_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upload that publishes to each clean destination over time, and which stands.
+
+    An upload publishes when its path, contract and header check out, superseded versions
+    included: a re-run replaces the destination's output each time. Per destination the
+    last one by landing (then upload id) stands. ``versions`` counts the destination's
+    publishing uploads, so reloads and distinct paths sharing one destination stand out.
+    The standing upload comes from one aggregate per destination, combined map-side, and
+    is joined back, so a destination with very many uploads is never ranked in one task.
+    """
+    v = validation(spark, folder)
+    pub = v.plan.where("status = 'checked'").select(
+        "clean_path", "upload_id", "file_path", "feed", "landed_at", "current")
+    last = pub.groupBy("clean_path").agg(
+        F.max_by("upload_id", F.struct("landed_at", "upload_id")).alias("standing_id"),
+        F.count("*").alias("versions"),
+        F.count_distinct("file_path").alias("paths"))
+    return pub.join(last, "clean_path").select(
+        "clean_path", "upload_id", "file_path", "feed", "landed_at", "current",
+        (F.col("upload_id") == F.col("standing_id")).alias("stands"),
+        F.col("versions").cast("bigint").alias("versions"),
+        F.col("paths").cast("bigint").alias("paths"))
+
+
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Data, valid and rejected rows of every checked upload."""
     return validation(spark, folder).row_counts()

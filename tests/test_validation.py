@@ -73,3 +73,14 @@ def test_contract_coverage_counts_named_and_unchecked_header_cells(spark, zone_d
     assert {r["feed"] for r in rows} == {"widgets"}
     assert {r["feed_files"] for r in rows} == {3}
     assert {round(r["named_share"], 9) for r in rows} == {round(11 / 12, 9)}
+
+
+def test_publish_history_lists_every_publishing_upload_and_the_standing_one(spark, zone_dir):
+    rows = verdicts.publish_history(spark, zone_dir).collect()
+    got = {r["upload_id"]: (r["clean_path"], r["stands"], r["versions"], r["paths"])
+           for r in rows}
+    w1 = "src/widgets/2024/01/02/widgets_20240102.parquet"
+    w3 = "src/widgets/2024/01/04/widgets_20240104.parquet"
+    # Upload 1 was replaced by the re-delivery 5; bad headers (2, 7), the feed without a
+    # contract (3) and the malformed path (4) never publish.
+    assert got == {1: (w1, False, 2, 1), 5: (w1, True, 2, 1), 6: (w3, True, 1, 1)}
