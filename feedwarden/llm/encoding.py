@@ -8,6 +8,7 @@ the whole text, several times faster.
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 from feedwarden.llm.shingles import text_slices
 
 # Segments a Python worker remembers, and the longest one worth remembering.
-REMEMBERED_SEGMENTS = 600_000
+REMEMBERED_SEGMENTS = 400_000
 LONGEST_REMEMBERED = 64
 
 CUT = "\x01"
@@ -95,19 +96,46 @@ class SegmentEncoder:
         return coded
 
 
+# The commonest segments: one word, with the space before it.
+WORD = re.compile(r" ?[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF]+")
+
+
+def _byte_characters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write the 256 bytes: printable
+    Latin-1 characters stand for themselves, the others for those from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
 @lru_cache(maxsize=4)
 def word_encoder(vocabulary: bytes) -> SegmentEncoder:
-    """An encoder for a byte-pair vocabulary of the ``tokenizers`` library.
+    """An encoder for a byte-level vocabulary of the ``tokenizers`` library.
 
-    Strings of special tokens that occur in a text are ordinary text.
+    Strings of special tokens that occur in a text are ordinary text. Single words go
+    straight to the merge model, everything else through the whole tokenizer.
     """
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True
+    merge, characters = tokenizer.model.tokenize, _byte_characters()
+    lower_case = "Lowercase" in str(tokenizer.normalizer)
+    drops_space = tokenizer.encode(" a").ids == tokenizer.encode("a").ids
 
     def encode(segments: list[str]) -> Iterator[list[int]]:
-        return (e.ids for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False))
-
-    return SegmentEncoder(encode, WORD_CUTS, WORD_UNSAFE, "Lowercase" in str(tokenizer.normalizer))
+        words = [bool(WORD.fullmatch(s)) for s in segments]
+        others = (e.ids for e in tokenizer.encode_batch_fast(
+            [s for s, word in zip(segments, words) if not word], add_special_tokens=False))
+        for segment, word in zip(segments, words):
+            if not word:
+                yield next(others)
+                continue
+            if drops_space:
+                segment = segment.lstrip(" ")
+            if lower_case:
+                segment = segment.lower()
+            yield [t.id for t in merge(segment.encode().decode("latin-1").translate(characters))]
+
+    return SegmentEncoder(encode, WORD_CUTS, WORD_UNSAFE, lower_case)
 
 
 def broadcast_file(df: DataFrame, path: str) -> Broadcast:

@@ -12,19 +12,20 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Text handled at once inside a task; bounds its memory whatever the batch holds.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 3 << 20
 # Distinct words whose hash a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 _word_hashes: dict[bytes, int] = {}
 
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """``batch`` cut into runs of rows with about ``SLICE_BYTES`` of text each."""
-    sizes = batch.column(column).fill_null("")
-    ends = np.cumsum(np.array([len(x) for x in sizes.cast(pa.binary()).to_pylist()], np.int64))
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(sizes.astype(np.int64))
     first = 0
     while first < batch.num_rows:
         done = ends[first - 1] if first else 0

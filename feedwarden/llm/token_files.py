@@ -65,19 +65,28 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
      .parquet(path))
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Every document's ``doc_id``, ``start`` (the tokens of all documents before it),
-    ``n_tokens`` and ``ids``.
+def _with_start(rows: DataFrame, path: str) -> DataFrame:
+    """Replaces ``file`` and ``file_start`` by ``start``, a document's place among all tokens.
 
-    Columns that a query does not use are not read. A file's place among all tokens comes
-    from one row per file.
+    ``rows`` come from the files at ``path``. One row per file says what lies before it.
     """
-    rows = spark.read.parquet(path).withColumn("file", F.col("_metadata.file_name"))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"))
+    files = _stored(rows.sparkSession, path).groupBy("file").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    rest = [c for c in rows.columns if c not in ("doc_id", "file", "file_start")]
     return rows.join(starts, "file").select(
-        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), "n_tokens", "ids")
+        "doc_id", (F.col("before") + F.col("file_start")).alias("start"), *rest)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).withColumn("file", F.col("_metadata.file_name"))
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's ``doc_id``, ``start`` (the tokens of all documents before it),
+    ``n_tokens`` and ``ids``. Columns that a query does not use are not read.
+    """
+    return _with_start(_stored(spark, path), path)
 
 
 def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,8 +96,8 @@ def _checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
         sums = [zlib.crc32(values[4 * a:4 * b]) for a, b in zip(np.concatenate([[0], ends[:-1]]), ends)]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())],
-            ["doc_id", "start", "n_tokens", "ids_crc32"])
+            [*(batch.column(c) for c in ("doc_id", "file", "file_start", "n_tokens")), pa.array(sums, pa.int64())],
+            ["doc_id", "file", "file_start", "n_tokens", "ids_crc32"])
 
 
 def stored_token_checksums(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,6 +105,7 @@ def stored_token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     write_tokens(read_table(spark, folder, "documents"), path,
                  os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = read_tokens(spark, path)
+    tokens = _stored(spark, path)
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.mapInArrow(_checksums, f"doc_id {kind}, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return _with_start(tokens.mapInArrow(
+        _checksums, f"doc_id {kind}, file string, file_start bigint, n_tokens bigint, ids_crc32 bigint"), path)
