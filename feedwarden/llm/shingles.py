@@ -1,8 +1,7 @@
 """Words and word shingles of whole texts as numpy arrays, a batch of documents at a time.
 
 A word is a maximal run of characters other than the six ASCII white-space characters
-(space, tab, line feed, vertical tab, form feed, carriage return). Python splits ``bytes``
-on exactly these, so one call gives the words of a text of any language.
+(space, tab, line feed, vertical tab, form feed, carriage return).
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ SLICE_BYTES = 3 << 20
 # Distinct words whose hash a Python worker remembers.
 REMEMBERED_WORDS = 300_000
 
-_word_hashes: dict[bytes, int] = {}
+_word_hashes: dict[str, int] = {}
 
 
 def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
@@ -34,22 +33,35 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of an Arrow array of strings.
+
+    Returns each text's number of words, all words end to end as places in a dictionary,
+    and that dictionary. Null texts have no words.
+    """
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    flat = lists.flatten().dictionary_encode()
+    codes = flat.indices.to_numpy()
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())
+    # White space at the ends of a text leaves empty words.
+    empty = pc.index(flat.dictionary, "").as_py()
+    if empty >= 0:
+        full = codes != empty
+        codes, text = codes[full], text[full]
+    return np.bincount(text, minlength=len(texts)), codes, flat.dictionary
+
+
+def hash_words(words: list[str]) -> np.ndarray:
     """A 64-bit hash of each word."""
     known = _word_hashes
-    found = list(map(known.get, words))
-    if None in found:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for i, h in enumerate(found):
-            if h is None:
-                w = words[i]
-                h = known.get(w)
-                if h is None:
-                    h = int.from_bytes(blake2b(w, digest_size=8).digest(), "little")
-                    known[w] = h
-                found[i] = h
-    return np.array(found, np.uint64)
+    if len(known) > REMEMBERED_WORDS:
+        known.clear()
+    hashes = list(map(known.get, words))
+    for i, h in enumerate(hashes):
+        if h is None:
+            digest = blake2b(words[i].encode(), digest_size=8).digest()
+            hashes[i] = known[words[i]] = int.from_bytes(digest, "little")
+    return np.array(hashes, np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -59,30 +71,35 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def distinct_shingles(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's set of ``width``-word shingles as 64-bit hashes.
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and the hashes of all words end to end."""
+    n, codes, dictionary = words_of(texts)
+    return n, hash_words(dictionary.to_pylist())[codes]
 
-    Returns the number of distinct shingles per text and the hashes, text by text and
-    ascending. A text with fewer words gives its whole word sequence as one shingle, and
-    one without words gives none.
+
+def shingles(n: np.ndarray, words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For texts of ``n`` hashed words, the text and hash of each run of ``width`` words.
+
+    A text with fewer words gives its whole word sequence as one run.
     """
-    words = [t.split() for t in texts]
-    n = np.fromiter(map(len, words), np.int64, len(words))
-    h = hash_words([w for ws in words for w in ws])
-    if not len(h):
-        return np.zeros(len(texts), np.int64), np.zeros(0, np.uint64)
-    doc = np.repeat(np.arange(len(texts)), n)
-    left = np.repeat(np.cumsum(n), n) - np.arange(len(h))
-    rolling = np.zeros(len(h), np.uint64)
-    padded = np.concatenate([h, np.zeros(width, np.uint64)])
+    text = np.repeat(np.arange(len(n)), n)
+    left = np.repeat(np.cumsum(n), n) - np.arange(len(words))
+    rolling = np.zeros(len(words), np.uint64)
+    padded = np.concatenate([words, np.zeros(width, np.uint64)])
     for k in range(width):
-        inside = left > k
-        rolling = np.where(inside, mix(rolling + padded[k:k + len(h)] + np.uint64(k + 1)), rolling)
-    first = np.arange(len(h)) == np.repeat(np.cumsum(n) - n, n)
-    whole = (left >= width) | first
-    doc, rolling = doc[whole], rolling[whole]
-    order = np.lexsort((rolling, doc))
-    doc, rolling = doc[order], rolling[order]
-    new = np.ones(len(doc), bool)
-    new[1:] = (doc[1:] != doc[:-1]) | (rolling[1:] != rolling[:-1])
-    return np.bincount(doc[new], minlength=len(texts)), rolling[new]
+        more = mix(rolling + padded[k:k + len(words)] + np.uint64(k + 1))
+        rolling = np.where(left > k, more, rolling)
+    kept = left >= width
+    kept[(np.cumsum(n) - n)[n > 0]] = True
+    return text[kept], rolling[kept]
+
+
+def distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of distinct shingles, and their hashes, text by text and ascending."""
+    n, words = word_hashes(texts)
+    text, hashes = shingles(n, words, width)
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    return np.bincount(text[new], minlength=len(texts)), hashes[new]
