@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -159,6 +159,7 @@ def encoded_slices(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, tex
             yield part, *with_end(*encoder.encode(texts), end_id)
 
 
-def key_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def key_and_text(docs: DataFrame, id_col: str | Column, text_col: str) -> DataFrame:
     """The two columns an operator reads, under names of its own."""
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    key = F.col(id_col) if isinstance(id_col, str) else id_col
+    return docs.select(key.alias("doc_id"), F.col(text_col).cast("string").alias("text"))
