@@ -12,6 +12,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from tokenizers import Tokenizer
 from feedwarden.llm.shingles import text_slices
 
 # Segments a Python worker remembers, and the longest one worth remembering.
-REMEMBERED_SEGMENTS = 400_000
+REMEMBERED_SEGMENTS = 1_000_000
 LONGEST_REMEMBERED = 64
 
 CUT = "\x01"
@@ -39,7 +40,8 @@ def gather(lengths: np.ndarray, flat: np.ndarray, picks: np.ndarray) -> tuple[np
     starts = np.cumsum(lengths) - lengths
     out = lengths[picks]
     shift = starts[picks] - (np.cumsum(out) - out)
-    return out, flat[np.arange(out.sum()) + np.repeat(shift, out)]
+    # Callers bound what they gather by slices of text, so 32 bits hold every place.
+    return out, flat[np.arange(out.sum(), dtype=np.int32) + np.repeat(shift.astype(np.int32), out)]
 
 
 class SegmentEncoder:
@@ -117,23 +119,23 @@ def word_encoder(vocabulary: bytes) -> SegmentEncoder:
     """
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.encode_special_tokens = True
-    merge, characters = tokenizer.model.tokenize, _byte_characters()
+    merge, characters = tokenizer.model.tokenize, _byte_characters() | {ord("\n"): "\n"}
     lower_case = "Lowercase" in str(tokenizer.normalizer)
     drops_space = tokenizer.encode(" a").ids == tokenizer.encode("a").ids
 
     def encode(segments: list[str]) -> Iterator[list[int]]:
-        words = [bool(WORD.fullmatch(s)) for s in segments]
+        single = [WORD.fullmatch(s) is not None for s in segments]
         others = (e.ids for e in tokenizer.encode_batch_fast(
-            [s for s, word in zip(segments, words) if not word], add_special_tokens=False))
-        for segment, word in zip(segments, words):
-            if not word:
-                yield next(others)
-                continue
-            if drops_space:
-                segment = segment.lstrip(" ")
-            if lower_case:
-                segment = segment.lower()
-            yield [t.id for t in merge(segment.encode().decode("latin-1").translate(characters))]
+            [s for s, word in zip(segments, single) if not word], add_special_tokens=False))
+        # All words are written in the vocabulary's characters at once, one to a line.
+        lines = "\n".join(compress(segments, single))
+        if drops_space:
+            lines = lines.replace(" ", "")
+        if lower_case:
+            lines = lines.lower()
+        words = iter(lines.encode().decode("latin-1").translate(characters).split("\n"))
+        for word in single:
+            yield [t.id for t in merge(next(words))] if word else next(others)
 
     return SegmentEncoder(encode, WORD_CUTS, WORD_UNSAFE, lower_case)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once inside a task; bounds its memory whatever the batch holds.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 5 << 20
 # Distinct words whose hash a Python worker remembers.
 REMEMBERED_WORDS = 300_000
 
