@@ -23,7 +23,8 @@ def components(links: DataFrame) -> DataFrame:
     smaller ones, until nothing changes; the number of rounds grows with the logarithm of
     the number of ids. Rounds are written to the shared folder.
     """
-    links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    links = stage(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                  .distinct(), "links")
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

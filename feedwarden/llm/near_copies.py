@@ -229,7 +229,7 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
         f"doc_id {kind}, n_shingles bigint, set_id binary, packed binary, bands array<bigint>")), "sketches")
     linkable = sketches.where("set_id is not null and doc_id is not null")
     sets = stage(linkable.groupBy("set_id").agg(F.min("doc_id").alias("id")), "sets")
-    first = sets.join(linkable.withColumnRenamed("doc_id", "id"), ["set_id", "id"]).dropDuplicates(["set_id"])
+    first = sets.join(linkable.withColumnRenamed("doc_id", "id"), ["set_id", "id"])
 
     keys = first.select("id", F.explode("bands").alias("band"))
     crowded = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
