@@ -57,15 +57,18 @@ def combinations(sizes: list[int], total: int, depth: int) -> Iterator[tuple[int
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The ``x >= 0`` that minimises ``|a x - b|``, by the active-set method."""
     x, active = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    least = 1e-9 * max(1.0, float(np.abs(a.T @ b).max(initial=0)))
+    products, aim = a.T @ a, a.T @ b
+    # Keeps the equations solvable where combinations depend on each other.
+    products[np.diag_indices_from(products)] += 1e-9
+    least = 1e-9 * max(1.0, float(np.abs(aim).max(initial=0)))
     for _ in range(3 * a.shape[1]):
-        slope = np.where(active, -np.inf, a.T @ (b - a @ x))
+        slope = np.where(active, -np.inf, aim - products @ x)
         if slope.max(initial=-np.inf) <= least:
             break
         active[slope.argmax()] = True
         while active.any():
             used = np.flatnonzero(active)
-            best = np.linalg.lstsq(a[:, used], b, rcond=None)[0]
+            best = np.linalg.solve(products[np.ix_(used, used)], aim[used])
             low = best <= 0
             if not low.any():
                 x[used] = best
