@@ -239,7 +239,8 @@ def group_near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
     likely = likely.unionByName(likely.select(F.col("component").alias("id"), "component").distinct())
 
     members = likely.groupBy("component").agg(F.count("*").alias("members"))
-    texts = rows.withColumnRenamed("doc_id", "id").join(likely.join(members, "component"), "id")
+    # Whole texts meet their groups by a merge join at any size.
+    texts = rows.withColumnRenamed("doc_id", "id").join(likely.join(members, "component").hint("merge"), "id")
     links = components(_in_blocks(texts, "component", GROUP_BLOCK, partial(
         _compare_groups, width=width, percent=percent)))
 
