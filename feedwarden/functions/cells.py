@@ -20,11 +20,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One cell: a quoted cell (to the first unescaped quote, or the end of the line) plus
-# anything up to the next comma, or a run of non-commas. The lookbehind anchors every
-# cell at the line start or right after a comma, so empty cells are kept. Possessive
+# anything up to the next comma, or a run of non-commas. Every cell follows a comma, as one
+# is put before the line, so empty cells are kept. Possessive
 # quantifiers consume whole runs at once, so cells of many kilobytes do not recurse
 # once per character in the JVM's regex engine.
-CELL_PATTERN = r'(?<=^|,)("(?:[^"]++|(?<=\\)")*+(?:(?<!\\)"|\z)[^,]*+|[^,]*+)'
+CELL_PATTERN = r',("(?:[^"]++|(?<=\\)")*+(?:(?<!\\)"|\z)[^,]*+|[^,]*+)'
 
 # Opening quote, quoted content, closing unescaped quote.
 QUOTED_PATTERN = r'^"((?:[^"]++|(?<=\\)")*+)(?:(?<!\\)"|\z)'
@@ -59,7 +59,7 @@ def unquote(raw: Column) -> Column:
 
 def split_cells(text: Column) -> Column:
     """The cells of a record, as an array of strings with null elements for null cells."""
-    raw = F.regexp_extract_all(text, F.lit(CELL_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), 1)
     return F.transform(raw, unquote)
 
 

@@ -31,9 +31,6 @@ REQUIRED_KEYS = ["feed_name", "datetime_py_format", "datetime_spark_format", "sc
 
 SUPPORTED_TYPES = list(SPARK_TYPES)
 
-# Refuse to collect more contract files than this to the driver.
-MAX_CONTRACT_FILES = 100_000
-
 
 def _type_map(mapping: dict[str, str]) -> Column:
     return F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
@@ -44,8 +41,9 @@ def out_name(name: Column) -> Column:
     return F.replace(name, F.lit(" "), F.lit("_"))
 
 
-def parsed_docs(contract_docs: DataFrame) -> DataFrame:
-    """Contract files with their parsed body and readability; other docs are dropped."""
+def parsed_docs(contract_docs: DataFrame, *kept: str) -> DataFrame:
+    """Contract files with their parsed body and readability, and the columns ``kept``;
+    other docs are dropped."""
     docs = contract_docs.where(F.col("doc_path").rlike(CONTRACT_PATH))
     keys = F.json_object_keys("body")
     doc = F.from_json("body", CONTRACT_SCHEMA)
@@ -57,7 +55,7 @@ def parsed_docs(contract_docs: DataFrame) -> DataFrame:
         "doc_path",
         F.regexp_extract("doc_path", CONTRACT_PATH, 1).alias("feed"),
         F.coalesce(readable, F.lit(False)).alias("readable"),
-        doc.alias("doc"),
+        doc.alias("doc"), *kept,
     )
 
 
@@ -200,9 +198,6 @@ class Contract:
 
 def load_contracts(contract_docs: DataFrame) -> dict[str, Contract]:
     """Compile every valid contract, keyed by the feed it is filed under."""
-    n = contract_docs.count()
-    if n > MAX_CONTRACT_FILES:
-        raise ValueError(f"{n} contract files exceed the limit of {MAX_CONTRACT_FILES}")
     out = {}
     for row in valid_contract_docs(contract_docs).collect():
         cols = tuple(ColumnSpec(c["position"], c["name"], c["out_name"], c["type"],

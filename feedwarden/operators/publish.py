@@ -3,59 +3,44 @@ quarantined rejects per delivery, reconcile what was written, and give verdicts.
 
 Plan of one run:
 
-1. Compile the contracts (the only rows collected, besides per-file summaries).
-2. One grouped pass over the lines finds each file's header and its status.
-3. One narrow pass checks every data record of the checked files and writes them, with
-   their errors, to a staging table in the shared checkpoint folder, partitioned by
-   upload. This cuts the lineage: later steps never re-read or re-parse the raw lines,
-   and a lost executor costs at most a re-run of its own tasks.
-4. Each delivery is published from its own staging partition (partition pruning reads
-   nothing else) with Spark's overwrite, so a re-run or re-delivery replaces exactly its
-   own destinations. A destination that held output before but gets no rows now is
-   overwritten with an empty result, so stale rejects never survive. Deliveries are
-   published concurrently; each is a parallel job of its own.
-5. The published outputs are read back and counted per delivery (Parquet counts come
-   from footers). Any mismatch fails the run; otherwise the run fails after publishing
-   when some verdict is not ``passed``.
-
-Deliveries that would publish to the same clean destination are written nowhere.
+1. Compile the contracts, find each file's header and decide which files may publish.
+2. One narrow pass checks every data record of the checked files. It is kept on the
+   executors while the outputs are written, so the lines are parsed once.
+3. Each feed's valid rows are written in one job and its rejects in another, however many
+   deliveries there are. Rows are dealt out by delivery, and a large one is split.
+4. The written files are read back and counted per delivery. Any mismatch fails the run,
+   and then nothing has been published.
+5. Each delivery's folder is moved to its destination. What stood there is moved aside, to
+   ``<clean root>.replaced/<run>``, for the owner to keep or purge. A delivery without
+   valid rows or without rejects leaves no such output, an earlier one included.
+
+The run then fails when some verdict is not ``passed``. Deliveries that share a clean
+destination with another one are written nowhere.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cells import cell_at, typed_value
 from feedwarden.operators.contracts import Contract, load_contracts
-from feedwarden.operators.joins import bounded
 from feedwarden.operators.uploads import colliding_uploads
 from feedwarden.operators.validation import Validation, padded
 from feedwarden.session import checkpoint_root, use_job_conf
 from feedwarden.sinks import files
-from feedwarden.sinks.writers import (ERROR_COLUMN, read_rejects, write_clean,
-                                      write_rejects)
-from feedwarden.sources.files import decoded_file_path, relative_paths
+from feedwarden.sinks.writers import CSV_OPTIONS, ERROR_COLUMN
 from feedwarden.sources.tables import LandingZone
 
-REPORT_COLUMNS = ["upload_id", "file_path", "verdict", "data_rows", "valid_rows",
-                  "rejected_rows", "published", "clean_path", "reject_path"]
-
-# Deliveries published at the same time; each is its own parallel Spark job. The
-# setting feedwarden.publish.threads overrides the default, which grows with the cluster.
-PUBLISH_THREADS_CONF = "feedwarden.publish.threads"
-MIN_PUBLISH_THREADS = 8
-
-
-def publish_threads(spark: SparkSession) -> int:
-    configured = spark.conf.get(PUBLISH_THREADS_CONF, None)
-    if configured:
-        return max(1, int(configured))
-    return max(MIN_PUBLISH_THREADS, spark.sparkContext.defaultParallelism // 4)
+# Folders moved and feeds written at the same time.
+THREADS = 8
+# Failed deliveries that an error message describes; the report has them all.
+DESCRIBED_FAILURES = 5
 
 
 class FeedValidationError(RuntimeError):
@@ -67,28 +52,21 @@ class FeedValidationError(RuntimeError):
 
 
 class ReconcileError(RuntimeError):
-    """Rows read back from the published output differ from the rows sent."""
+    """Rows read back from the written output differ from the rows sent."""
 
     def __init__(self, message: str, reconciliation: DataFrame):
         super().__init__(message)
         self.reconciliation = reconciliation
 
 
-@dataclass(frozen=True)
-class Delivery:
-    upload_id: int
-    feed: str
-    valid_rows: int
-    rejected_rows: int
-    clean_path: str
-    reject_path: str
-
-
 @dataclass
 class RunResult:
+    """``report`` and ``reconciliation`` have a row per delivery; ``headers`` has the
+    expected and actual header of those refused for it."""
+
     report: DataFrame
     reconciliation: DataFrame
-    run_folder: str
+    headers: DataFrame
 
 
 def typed_columns(contract: Contract, cells) -> list:
@@ -101,8 +79,32 @@ def reject_columns(contract: Contract, cells) -> list:
         F.col("errors").alias(ERROR_COLUMN)]
 
 
-def _empty(spark: SparkSession, ddl: str) -> DataFrame:
-    return spark.createDataFrame([], ddl)
+def delivery_column(contract: Contract) -> str:
+    """A partition column for the upload id that no column of the contract is named like."""
+    name, taken = "delivery", {c.out_name.lower() for c in contract.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+class Destinations:
+    """The published outputs under a clean root, and how one run changes them."""
+
+    def __init__(self, spark: SparkSession, clean_root: str):
+        self.spark, self.root = spark, clean_root.rstrip("/")
+        run = uuid.uuid4().hex[:12]
+        self.incoming, self.replaced = f"{self.root}.incoming/{run}", f"{self.root}.replaced/{run}"
+
+    def withdraw(self, path: str) -> None:
+        """Move aside what stands at ``path``, if anything."""
+        if files.exists(self.spark, f"{self.root}/{path}"):
+            files.move(self.spark, f"{self.root}/{path}", f"{self.replaced}/{path}")
+
+    def put(self, source: str | None, path: str) -> None:
+        """Let the written folder ``source`` stand at ``path``, or nothing."""
+        self.withdraw(path)
+        if source:
+            files.move(self.spark, source, f"{self.root}/{path}")
 
 
 class Run:
@@ -110,157 +112,149 @@ class Run:
 
     ``listing`` has ``upload_id``, ``file_path`` and ``landed_at`` and holds one upload
     per path (the version to process); ``lines`` are their numbered physical lines.
+    ``claims`` lists all uploads whose destinations count as taken, by default those of
+    the run. ``targets`` (``upload_id``, ``writes_clean``, ``writes_rejects``) says instead
+    which outputs each delivery replaces.
     """
 
     def __init__(self, spark: SparkSession, contract_docs: DataFrame, listing: DataFrame,
                  lines: DataFrame, clean_root: str, contracts: dict[str, Contract] | None = None,
-                 check_collisions: bool = True):
+                 claims: DataFrame | None = None, targets: DataFrame | None = None):
         use_job_conf(spark)
         self.spark = spark
         self.contracts = load_contracts(contract_docs) if contracts is None else contracts
         self.zone = LandingZone(contract_docs, listing, lines, None)
         self.validation = Validation(self.zone, self.contracts)
-        self.clean_root = clean_root.rstrip("/")
+        self.claims = listing if claims is None else claims
+        self.targets = targets
+        self.destinations = Destinations(spark, clean_root)
         self.folder = f"{checkpoint_root(spark)}/validation-run-{uuid.uuid4().hex[:12]}"
-        self.check_collisions = check_collisions
 
     # ------------------------------------------------------------------ steps
 
+    def _kept(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to the run's folder and read again."""
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
+
     def _plan(self) -> DataFrame:
-        """Per upload: lineage, header, status and whether it may publish; written once."""
+        """Per upload: lineage, header, status and the outputs it may replace."""
         plan = self.validation.plan
-        if self.check_collisions:
-            clash = colliding_uploads(self.zone.uploads).withColumn("collides", F.lit(True))
+        if self.targets is None:
+            clash = colliding_uploads(self.claims).withColumn("collides", F.lit(True))
             plan = plan.join(clash, "upload_id", "left")
+            free = F.col("collides").isNull()
+            plan = plan.withColumn("writes_clean", free).withColumn("writes_rejects", free)
         else:
-            plan = plan.withColumn("collides", F.lit(None).cast("boolean"))
-        plan = plan.withColumn(
-            "publishable",
-            (F.col("status") == "checked") & ~F.coalesce("collides", F.lit(False)))
-        path = f"{self.folder}/plan"
-        plan.write.parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _stage(self, plan: DataFrame) -> DataFrame:
-        """Checked data records of every checked upload with their errors, partitioned by
-        upload; colliding uploads are staged too so their counts are reported."""
-        annotated = self.validation.annotated(plan.where("status = 'checked'"))
-        staged = annotated.select(
-            "upload_id", "feed", padded(F.col("cells"), F.col("width")).alias("cells"), "errors")
-        path = f"{self.folder}/staged"
-        staged.write.partitionBy("upload_id").parquet(path)
-        return self.spark.read.schema(
-            "feed string, cells array<string>, errors string, upload_id bigint").parquet(path)
-
-    def _publish_one(self, staged: DataFrame, d: Delivery) -> None:
-        contract = self.contracts[d.feed]
-        rows = staged.where(F.col("upload_id") == d.upload_id)
-        cells = F.col("cells")
-        clean_dest = f"{self.clean_root}/{d.clean_path}"
-        reject_dest = f"{self.clean_root}/{d.reject_path}"
-        if d.valid_rows > 0:
-            write_clean(rows.where("errors = ''").select(*typed_columns(contract, cells)),
-                        clean_dest)
-        elif files.exists(self.spark, clean_dest):
-            write_clean(_empty(self.spark, contract.typed_ddl()), clean_dest)
-        if d.rejected_rows > 0:
-            write_rejects(rows.where("errors != ''").select(*reject_columns(contract, cells)),
-                          reject_dest)
-        elif files.exists(self.spark, reject_dest):
-            write_rejects(_empty(self.spark, contract.string_ddl() +
-                                 f", `{ERROR_COLUMN}` STRING"), reject_dest)
-
-    def _read_back(self, deliveries: list[Delivery]) -> DataFrame:
-        """Rows found per delivery in its published clean and reject outputs."""
-        spark = self.spark
-        found = []
-        for feed in sorted({d.feed for d in deliveries}):
-            mine = [d for d in deliveries if d.feed == feed]
-            clean = [f"{self.clean_root}/{d.clean_path}" for d in mine if d.valid_rows > 0]
-            rejects = [f"{self.clean_root}/{d.reject_path}" for d in mine if d.rejected_rows > 0]
-            contract = self.contracts[feed]
-            folder = relative_paths(spark, self.clean_root,
-                                    F.regexp_replace(decoded_file_path(), "/[^/]*$", ""))
-            if clean:
-                c = spark.read.schema(contract.typed_ddl()).parquet(*clean)
-                found.append(c.select(folder.alias("path"), F.lit("clean").alias("kind")))
-            if rejects:
-                r = read_rejects(spark, rejects, [x.out_name for x in contract.columns] +
-                                 [ERROR_COLUMN])
-                found.append(r.select(folder.alias("path"), F.lit("reject").alias("kind")))
-        schema = "path string, kind string"
-        rows = found[0] if found else _empty(spark, schema)
-        for f in found[1:]:
-            rows = rows.unionByName(f)
-        counts = rows.groupBy("path").pivot("kind", ["clean", "reject"]).count()
-        return counts
+            plan = plan.join(self.targets, "upload_id", "left")
+        checked = F.col("status") == "checked"
+        for c in ("writes_clean", "writes_rejects"):
+            plan = plan.withColumn(c, checked & F.coalesce(c, F.lit(False)))
+        return self._kept(plan, "plan")
+
+    def _write(self, rows: DataFrame, feed: str, kind: str, folder: str) -> DataFrame:
+        """Write one kind of output of a feed, a folder per delivery; returns what is found there."""
+        contract = self.contracts[feed]
+        key, cells = delivery_column(contract), F.col("cells")
+        clean = kind == "clean"
+        mine = rows.where((F.col("feed") == feed) & F.col(f"writes_{kind}") &
+                          (F.col("errors") == "" if clean else F.col("errors") != ""))
+        columns = typed_columns(contract, cells) if clean else reject_columns(contract, cells)
+        writer = (mine.select(*columns, F.col("upload_id").alias(key))
+                  .hint("rebalance", F.col(key)).write.partitionBy(key))
+        if clean:
+            writer.parquet(folder)
+            found = self.spark.read.schema(f"{contract.typed_ddl()}, `{key}` bigint").parquet(folder)
+        else:
+            writer.options(**CSV_OPTIONS).csv(folder)
+            found = self.spark.read.options(**CSV_OPTIONS).schema(
+                f"{contract.string_ddl()}, `{ERROR_COLUMN}` string, `{key}` bigint").csv(folder)
+        return found.groupBy(F.col(key).alias("upload_id")).agg(
+            F.count("*").alias("n")).withColumn("kind", F.lit(kind))
+
+    def _reconcile(self, report: DataFrame, found: list[DataFrame]) -> DataFrame:
+        counts = self.spark.createDataFrame([], "upload_id bigint, n bigint, kind string")
+        for df in found:
+            counts = counts.unionByName(df)
+        counts = counts.groupBy("upload_id").pivot("kind", ["clean", "rejects"]).agg(F.sum("n"))
+        sent = report.join(counts, "upload_id", "left")
+        back = {k: F.coalesce(k, F.lit(0)).cast("bigint") for k in ("clean", "rejects")}
+        expected = {"clean": F.when(F.col("writes_clean"), F.col("valid_rows")).otherwise(0),
+                    "rejects": F.when(F.col("writes_rejects"), F.col("rejected_rows")).otherwise(0)}
+        return self._kept(sent.where("published").select(
+            "upload_id", expected["clean"].cast("bigint").alias("expected_valid"), back["clean"].alias("published_valid"),
+            expected["rejects"].cast("bigint").alias("expected_rejected"), back["rejects"].alias("published_rejected"),
+            ((expected["clean"] == back["clean"]) & (expected["rejects"] == back["rejects"])).alias("ok")),
+            "reconciliation")
+
+    def _move(self, deliveries: Iterator[Row], folders: dict[tuple[str, str], str]) -> None:
+        """Put each delivery's written folders at their destinations; only names change."""
+        def one(r: Row) -> None:
+            key = delivery_column(self.contracts[r["feed"]])
+            for kind, path, n in (("clean", "clean_dest", "valid_rows"), ("rejects", "reject_dest", "rejected_rows")):
+                if r[f"writes_{kind}"]:
+                    folder = f"{folders[r['feed'], kind]}/{key}={r['upload_id']}"
+                    self.destinations.put(folder if r[n] else None, r[path])
+
+        with ThreadPoolExecutor(THREADS) as pool:
+            for _ in pool.map(one, deliveries):
+                pass
 
     def run(self) -> RunResult:
         plan = self._plan()
-        staged = self._stage(plan)
-        counts = staged.groupBy("upload_id").agg(
-            F.count("*").alias("data_rows"),
-            F.count_if(F.col("errors") == "").alias("valid_rows"))
-        summary = plan.select("upload_id", "file_path", "feed", "status", "clean_path",
-                              "reject_path", "publishable").join(
-            counts, "upload_id", "left").select(
-            "*", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(f"n_{c}")
-                   for c in ("data_rows", "valid_rows")])
-        deliveries = [
-            Delivery(r["upload_id"], r["feed"], r["n_valid_rows"],
-                     r["n_data_rows"] - r["n_valid_rows"], r["clean_path"], r["reject_path"])
-            for r in summary.where("publishable").select(
-                "upload_id", "feed", "n_valid_rows", "n_data_rows", "clean_path",
-                "reject_path").collect()]
-        with ThreadPoolExecutor(publish_threads(self.spark)) as pool:
-            list(pool.map(lambda d: self._publish_one(staged, d), deliveries))
-
+        annotated = self.validation.annotated(plan.where("status = 'checked'"))
+        flags = plan.select("upload_id", "writes_clean", "writes_rejects")
+        rows = annotated.select("upload_id", "feed", padded(F.col("cells"), F.col("width")).alias("cells"),
+                                "errors").join(flags, "upload_id").persist()
+        try:
+            report = self._report(plan, rows)
+            feeds = [r["feed"] for r in plan.where("writes_clean or writes_rejects").select("feed").distinct().collect()]
+            folders = {(feed, kind): f"{self.destinations.incoming}/{kind}/{i}"
+                       for i, feed in enumerate(sorted(feeds)) for kind in ("clean", "rejects")}
+            with ThreadPoolExecutor(THREADS) as pool:
+                found = list(pool.map(lambda f: self._write(rows, *f[0], f[1]), folders.items()))
+            reconciliation = self._reconcile(report, found)
+            if bad := reconciliation.where("not ok").count():
+                raise ReconcileError(f"{bad} deliveries read back other row counts than were sent; "
+                                     "nothing was published", reconciliation)
+            self._move(report.where("published").toLocalIterator(), folders)
+        finally:
+            rows.unpersist()
+            if files.exists(self.spark, self.destinations.incoming):
+                files.remove_own(self.spark, self.destinations.incoming)
+        headers = plan.where("status = 'bad_header'").select(
+            "upload_id", "file_path", F.col("expected").alias("expected_header"),
+            F.col("header_cells").alias("actual_header"))
+        columns = ["upload_id", "file_path", "verdict", "data_rows", "valid_rows", "rejected_rows",
+                   "published", "clean_path", "reject_path"]
+        return RunResult(report.select(columns), reconciliation, headers)
+
+    def _report(self, plan: DataFrame, rows: DataFrame) -> DataFrame:
+        counts = rows.groupBy("upload_id").agg(
+            F.count("*").alias("n_data"), F.count_if(F.col("errors") == "").alias("n_valid"))
         checked = F.col("status") == "checked"
-        data = F.when(checked, F.col("n_data_rows"))
-        valid = F.when(checked, F.col("n_valid_rows"))
-        rejected = data - valid
-        verdict = (F.when(~checked, F.col("status"))
-                   .when(rejected > 0, "bad_rows").otherwise("passed"))
-        report = summary.select(
-            "upload_id", "file_path", verdict.alias("verdict"),
-            data.alias("data_rows"), valid.alias("valid_rows"), rejected.alias("rejected_rows"),
-            F.col("publishable").alias("published"),
-            F.when(F.col("publishable") & (valid > 0), F.col("clean_path")).alias("clean_path"),
-            F.when(F.col("publishable") & (rejected > 0), F.col("reject_path"))
-            .alias("reject_path"))
-        report_path = f"{self.folder}/report"
-        report.write.parquet(report_path)
-        report = self.spark.read.parquet(report_path)
-
-        back = self._read_back(deliveries)
-        pub = report.where("published")
-        rec = (pub.join(bounded(back.withColumnRenamed("path", "clean_path")
-                                .select("clean_path", F.col("clean").alias("published_valid")),
-                                len(deliveries)), "clean_path", "left")
-               .join(bounded(back.withColumnRenamed("path", "reject_path")
-                             .select("reject_path", F.col("reject").alias("published_rejected")),
-                             len(deliveries)), "reject_path", "left"))
-        rec = rec.select(
-            "upload_id", F.col("valid_rows").alias("expected_valid"),
-            F.coalesce("published_valid", F.lit(0)).cast("bigint").alias("published_valid"),
-            F.col("rejected_rows").alias("expected_rejected"),
-            F.coalesce("published_rejected", F.lit(0)).cast("bigint").alias("published_rejected"))
-        rec = rec.withColumn("ok", (F.col("expected_valid") == F.col("published_valid")) &
-                             (F.col("expected_rejected") == F.col("published_rejected")))
-        rec_path = f"{self.folder}/reconciliation"
-        rec.write.parquet(rec_path)
-        rec = self.spark.read.parquet(rec_path)
-        files.remove_own(self.spark, f"{self.folder}/staged")
-        return RunResult(report, rec, self.folder)
-
-
-def check_result(result: RunResult) -> RunResult:
-    """Fail on a reconciliation mismatch, then on any delivery that did not pass."""
-    bad = result.reconciliation.where("NOT ok").count()
-    if bad:
-        raise ReconcileError(f"{bad} deliveries read back other row counts than were sent",
-                             result.reconciliation)
-    failed = result.report.where("verdict != 'passed'").count()
-    if failed:
-        raise FeedValidationError(f"{failed} deliveries did not pass validation", result.report)
+        data, valid = (F.when(checked, F.coalesce(c, F.lit(0))).cast("bigint") for c in ("n_data", "n_valid"))
+        verdict = F.when(~checked, F.col("status")).when(data > valid, "bad_rows").otherwise("passed")
+        return self._kept(plan.join(counts, "upload_id", "left").select(
+            "upload_id", "file_path", "feed", verdict.alias("verdict"), data.alias("data_rows"),
+            valid.alias("valid_rows"), (data - valid).alias("rejected_rows"),
+            (F.col("writes_clean") | F.col("writes_rejects")).alias("published"),
+            F.when(F.col("writes_clean") & (valid > 0), F.col("clean_path")).alias("clean_path"),
+            F.when(F.col("writes_rejects") & (data > valid), F.col("reject_path")).alias("reject_path"),
+            "writes_clean", "writes_rejects", F.col("clean_path").alias("clean_dest"),
+            F.col("reject_path").alias("reject_dest")), "report")
+
+
+def check_verdicts(result: RunResult) -> RunResult:
+    """Fail when any delivery did not pass, naming what was wrong with the first few."""
+    failed = result.report.where("verdict != 'passed'")
+    if n := failed.count():
+        lines = [f"{n} deliveries did not pass validation"]
+        shown = failed.join(result.headers.drop("file_path"), "upload_id", "left").orderBy("file_path")
+        for r in shown.limit(DESCRIBED_FAILURES).collect():
+            why = f"{r['rejected_rows']} bad rows" if r["verdict"] == "bad_rows" else r["verdict"]
+            if r["verdict"] == "bad_header":
+                why += f": expected {r['expected_header']}, found {r['actual_header']}"
+            lines.append(f"{r['file_path']}: {why}")
+        raise FeedValidationError("\n".join(lines), result.report)
     return result

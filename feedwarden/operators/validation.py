@@ -1,10 +1,8 @@
 """Validation of every landed file against its feed's contract.
 
-The contracts are compiled on the driver into one literal column expression per feed;
-a ``CASE`` on the feed picks the right one per record, so every feed of the landing
-zone is checked in a single narrow pass over the lines with no Python in the loop.
-With many feeds the checks are instead read from a broadcast table of contract
-columns, so the expression does not grow with the number of feeds.
+Each file carries its feed's contract columns, and one expression checks a record by
+them. So every feed of the landing zone is checked in a single narrow pass over the lines,
+with no Python in the loop.
 
 Per file the plan is: path parts, whether the upload is current, whether its feed has
 a valid contract, and whether its header matches. Only files whose header matches
@@ -13,13 +11,13 @@ a valid contract, and whether its header matches. Only files whose header matche
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cells import (cell_at, datetime_value, double_value, float_value,
-                                        int_value, passes, typed_value)
+                                        int_value, typed_value)
 from feedwarden.operators.contracts import Contract, load_contracts, valid_contract_docs
 from feedwarden.operators.joins import bounded
 from feedwarden.operators.records import headers, records
@@ -43,47 +41,12 @@ def by_feed(contracts: dict[str, Contract], build, feed: Column | None = None,
     return expr.otherwise(otherwise) if otherwise is not None else expr
 
 
-def message_columns(contract: Contract, cells: Column) -> list[Column]:
-    """Per column, its message or null: ``<name> is null`` / ``<name> is not <type>``."""
-    out = []
-    for c in contract.columns:
-        cell = cell_at(cells, c.position)
-        null_msg = F.lit(f"{c.name} is null") if c.required else F.lit(None)
-        if c.type == "str":
-            out.append(F.when(cell.isNull(), null_msg))
-        else:
-            out.append(F.when(cell.isNull(), null_msg).when(
-                ~passes(cell, c.type, contract.datetime_format), F.lit(f"{c.name} is not {c.type}")))
-    return out
+def errors_expr(contracts: dict[str, Contract], cells: Column) -> Column:
+    """All messages of a record in column order joined by ``|``; empty when valid.
 
-
-def errors_expr(contract: Contract, cells: Column) -> Column:
-    """All messages of a record in column order joined by ``|``; empty when valid."""
-    msgs = message_columns(contract, cells)
-    return F.concat_ws("|", *msgs) if msgs else F.lit("")
-
-
-# Above this many contracted feeds the record check is driven by a table of contract
-# columns instead of one expression per feed, so the generated code stays the same size
-# however many feeds there are.
-TABLE_CHECK_FEEDS = 24
-
-CHECK_TABLE_SCHEMA = ("feed string, check_columns array<struct<name: string, "
-                      "position: int, type: string, required: boolean>>, check_format string")
-
-
-def check_table(contracts: dict[str, Contract], spark) -> DataFrame:
-    """One row per contracted feed: its columns (position order) and datetime layout."""
-    rows = [(name, [(c.name, c.position, c.type, c.required) for c in k.columns],
-             k.datetime_format) for name, k in sorted(contracts.items())]
-    return spark.createDataFrame(rows, CHECK_TABLE_SCHEMA)
-
-
-def table_errors_expr(contracts: dict[str, Contract], cells: Column) -> Column:
-    """The same messages as ``errors_expr``, read from ``check_columns``/``check_format``.
-
-    The expression branches on the type word and on the datetime layouts in use (a few),
-    never on the feed.
+    The checks come from the record's own ``check_columns`` and ``check_format``. The
+    expression branches on the type word and on the datetime layouts in use (a few), never
+    on the feed, so it stays the same size however many feeds there are.
     """
     layouts = sorted({k.datetime_format for k in contracts.values()})
     fmt = F.col("check_format")
@@ -129,7 +92,9 @@ class Validation:
     def contract_frame(self) -> DataFrame:
         v = valid_contract_docs(self.zone.contract_docs)
         return v.select("feed", F.size("columns").alias("width"),
-                        F.transform("columns", lambda c: c["name"]).alias("expected"))
+                        F.transform("columns", lambda c: c["name"]).alias("expected"),
+                        F.col("columns").alias("check_columns"),
+                        F.col("datetime_spark_format").alias("check_format"))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -139,7 +104,7 @@ class Validation:
     def plan(self) -> DataFrame:
         """One row per upload: lineage, current, destinations, header and its status."""
         u = with_path_date(with_destinations(with_lineage(with_current(self.zone.uploads))))
-        u = u.join(F.broadcast(self.contract_frame()), "feed", "left")
+        u = u.join(self.contract_frame(), "feed", "left")
         u = u.join(headers(self.zone.upload_lines, self.upload_bound), "upload_id",
                    "left")
         n = F.coalesce(F.col("n_records"), F.lit(0))
@@ -159,30 +124,16 @@ class Validation:
         plan = self.plan if plan is None else plan
         p = plan.where("status = 'checked'").select(
             "upload_id", "feed", "width", "header_line", "current", "source", "year",
-            "month", "day", "file_name", "path_date", "landed_at")
+            "month", "day", "file_name", "path_date", "landed_at", "check_columns", "check_format")
         r = self.records.join(bounded(p, self.upload_bound), "upload_id")
         return r.where(F.col("line_no") > F.col("header_line")).drop("header_line")
 
-    def annotated(self, plan: DataFrame | None = None, by_table: bool | None = None
-                  ) -> DataFrame:
-        """Checked records with ``n_cells`` and the ``errors`` string.
-
-        With few feeds each feed gets its own literal expression; with many (or when
-        ``by_table`` is set) the checks come from a broadcast table of contract columns.
-        """
+    def annotated(self, plan: DataFrame | None = None) -> DataFrame:
+        """Checked records with ``n_cells`` and the ``errors`` string."""
         cells = F.col("cells")
-        recs = self.checked_records(plan)
-        if by_table is None:
-            by_table = len(self.contracts) > TABLE_CHECK_FEEDS
-        if not by_table:
-            err = by_feed(self.contracts, lambda c: errors_expr(c, cells))
-            return recs.select(
-                "*", F.size(cells).cast("int").alias("n_cells"), err.alias("errors"))
-        table = check_table(self.contracts, recs.sparkSession)
-        joined = recs.join(bounded(table, len(self.contracts)), "feed")
-        return joined.select(
-            *recs.columns, F.size(cells).cast("int").alias("n_cells"),
-            table_errors_expr(self.contracts, cells).alias("errors"))
+        return self.checked_records(plan).select(
+            "*", F.size(cells).cast("int").alias("n_cells"),
+            errors_expr(self.contracts, cells).alias("errors")).drop("check_columns", "check_format")
 
     def row_counts(self, plan: DataFrame | None = None) -> DataFrame:
         """Per checked upload: data, valid and rejected rows (zeros for header-only)."""
@@ -257,6 +208,3 @@ def column_table(contracts: dict[str, Contract], spark) -> DataFrame:
         rows, "feed string, position int, column_name string, out_name string, "
               "type string, required boolean")
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -126,16 +126,16 @@ def publish_clean_table(spark: SparkSession, raw_root: str, contract_docs: DataF
 
 def publish_reject_table(spark: SparkSession, raw_root: str, contract_docs: DataFrame,
                          uploads: DataFrame, feed: str, folder: str) -> DataFrame:
-    """Rejected rows of the feed's checked files as CSV with a header, partitioned by
-    file name, read back as strings."""
+    """Rejected rows of the feed's checked files as CSV with a header, partitioned like the
+    clean table, read back as strings."""
     v, contract = _feed_validation(spark, raw_root, contract_docs, uploads, feed)
     bad = v.annotated().where("errors != ''")
     bad = bad.withColumn("cells", padded(F.col("cells"), F.col("width")))
-    rows = bad.select(*reject_columns(contract, F.col("cells")), "file_name")
+    rows = bad.select(*reject_columns(contract, F.col("cells")), *LINEAGE_PARTITIONS)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**writers.CSV_OPTIONS).partitionBy("file_name").csv(folder))
-    names = [c.out_name for c in contract.columns] + [writers.ERROR_COLUMN, "file_name"]
-    return writers.read_rejects(spark, [folder], names)
+     .options(**writers.CSV_OPTIONS).partitionBy(*LINEAGE_PARTITIONS).csv(folder))
+    names = [c.out_name for c in contract.columns] + [writers.ERROR_COLUMN]
+    return writers.read_rejects(spark, [folder], names + LINEAGE_PARTITIONS).select(*names, "file_name")
 
 
 def valid_cells(spark: SparkSession, raw_root: str, contract_docs: DataFrame,
@@ -169,7 +169,6 @@ def stage_typed_parts(spark: SparkSession, raw_root: str, contract_docs: DataFra
 def export_named_csv(df: DataFrame, folder: str, name: str, header: bool = True) -> DataFrame:
     """Write ``df`` as one CSV file ``folder/name`` and read its records back as text."""
     path = writers.write_named_csv(df, folder, name, header)
-    reader = df.sparkSession.read.options(header=str(header).lower(), lineSep="\n",
-                                          escape="\\")
+    options = writers.CSV_OPTIONS | {"header": str(header).lower()}
     schema = ", ".join(f"`{c}` STRING" for c in df.columns)
-    return reader.schema(schema).csv(path)
+    return df.sparkSession.read.options(**options).schema(schema).csv(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.operators.publish import Run, RunResult, check_result
+from feedwarden.operators.publish import Run, RunResult, check_verdicts
 from feedwarden.operators.uploads import with_current, with_lineage
 from feedwarden.sources.files import read_landed_lines
 
@@ -25,12 +25,16 @@ def current_uploads(uploads: DataFrame, feed: str | None = None) -> DataFrame:
 
 
 def run_files(spark: SparkSession, raw_root: str, clean_root: str, contract_docs: DataFrame,
-              listing: DataFrame, fail: bool = True, check_collisions: bool = True) -> RunResult:
-    """Validate and publish the files of ``listing`` (one upload per path)."""
+              listing: DataFrame, fail: bool = True, claims: DataFrame | None = None) -> RunResult:
+    """Validate and publish the files of ``listing`` (one upload per path).
+
+    A row count that does not match always fails the run; ``fail`` says whether a verdict
+    other than ``passed`` does. ``claims`` are all uploads that have a right to their
+    destinations, by default those of ``listing``.
+    """
     lines = read_landed_lines(spark, raw_root, listing)
-    result = Run(spark, contract_docs, listing, lines, clean_root,
-                 check_collisions=check_collisions).run()
-    return check_result(result) if fail else result
+    result = Run(spark, contract_docs, listing, lines, clean_root, claims=claims).run()
+    return check_verdicts(result) if fail else result
 
 
 def validate_feed(spark: SparkSession, raw_root: str, clean_root: str,
@@ -51,7 +55,13 @@ def validate_landing_zone(spark: SparkSession, raw_root: str, clean_root: str,
 def validate_file(spark: SparkSession, raw_root: str, clean_root: str,
                   contract_docs: DataFrame, uploads: DataFrame, file_path: str,
                   fail: bool = True) -> RunResult:
-    """One delivered file named by its path; the path is the run's only parameter."""
-    listing = current_uploads(uploads).where(F.col("file_path") == file_path)
-    return run_files(spark, raw_root, clean_root, contract_docs, listing, fail,
-                     check_collisions=False)
+    """One delivered file named by its path; the path is the run's only parameter.
+
+    A path that never landed is an error. A file whose clean destination another current
+    file also claims is judged but not published.
+    """
+    current = current_uploads(uploads)
+    listing = current.where(F.col("file_path") == file_path)
+    if listing.isEmpty():
+        raise FileNotFoundError(f"no file has landed at {file_path}")
+    return run_files(spark, raw_root, clean_root, contract_docs, listing, fail, claims=current)

@@ -126,7 +126,7 @@ def missing_feed_days(spark: SparkSession, folder: str) -> DataFrame:
     feeds = valid_contract_docs(z.contract_docs).select("feed")
     u = U.with_path_date(U.with_lineage(z.uploads)).where(
         "well_formed AND path_date IS NOT NULL")
-    days = u.join(F.broadcast(feeds), "feed", "left_semi").select(
+    days = u.join(feeds, "feed", "left_semi").select(
         "feed", F.col("path_date").alias("day")).distinct()
     nxt = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
     gaps = days.withColumn("next_day", nxt).where(F.datediff("next_day", "day") > 1)
@@ -142,13 +142,13 @@ def uncontracted_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     valid = valid_contract_docs(z.contract_docs).select("feed")
     filed = parsed_docs(z.contract_docs).select("feed").distinct().withColumn(
         "has_contract_file", F.lit(True))
-    u = U.with_lineage(z.uploads).where("well_formed").join(F.broadcast(valid), "feed", "left_anti")
+    u = U.with_lineage(z.uploads).where("well_formed").join(valid, "feed", "left_anti")
     u = u.join(_line_counts(z.upload_lines), "upload_id", "left")
     g = u.groupBy("feed").agg(
         F.count("*").alias("uploads"),
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed"))
-    g = g.join(F.broadcast(filed), "feed", "left")
+    g = g.join(filed, "feed", "left")
     return g.select("feed", F.coalesce("has_contract_file", F.lit(False)).alias("has_contract_file"),
                     "uploads", "lines", "first_landed", "last_landed")
 

@@ -101,7 +101,8 @@ def publish_history(spark: SparkSession, folder: str) -> DataFrame:
 
     An upload publishes when its path, contract and header check out, superseded versions
     included: a re-run replaces the destination's output each time. Per destination the
-    last one by landing (then upload id) stands. ``versions`` counts the destination's
+    last one by landing (then upload id) stands, unless several current files claim the
+    destination: a run refuses them all. ``versions`` counts the destination's
     publishing uploads, so reloads and distinct paths sharing one destination stand out.
     The standing upload comes from one aggregate per destination, combined map-side, and
     is joined back, so a destination with very many uploads is never ranked in one task.
@@ -113,9 +114,10 @@ def publish_history(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("upload_id", F.struct("landed_at", "upload_id")).alias("standing_id"),
         F.count("*").alias("versions"),
         F.count_distinct("file_path").alias("paths"))
-    return pub.join(last, "clean_path").select(
+    claims = v.plan.where("current").groupBy("clean_path").agg(F.count("*").alias("claims"))
+    return pub.join(last, "clean_path").join(claims, "clean_path").select(
         "clean_path", "upload_id", "file_path", "feed", "landed_at", "current",
-        (F.col("upload_id") == F.col("standing_id")).alias("stands"),
+        ((F.col("upload_id") == F.col("standing_id")) & (F.col("claims") == 1)).alias("stands"),
         F.col("versions").cast("bigint").alias("versions"),
         F.col("paths").cast("bigint").alias("paths"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Contract datetimes are wall-clock times read as UTC.
 JOB_CONF = {
@@ -28,10 +28,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; streaming jobs need a shared folder")
+        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder")
     return root.rstrip("/")
 
 
 def fresh_folder(root: str, name: str) -> str:
     """A new, unique sub-folder path under a root (not created here)."""
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that later steps start there."""
+    path = fresh_folder(checkpoint_root(df.sparkSession), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

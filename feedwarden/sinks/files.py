@@ -7,6 +7,7 @@ Spark can write to. They touch metadata only; data never passes through the driv
 
 from __future__ import annotations
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,29 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``, making the folders above ``dst``."""
+    parent, fs = _fs(spark, dst.rsplit("/", 1)[0])
+    fs.mkdirs(parent)
+    rename(spark, src, dst)
+
+
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename the file ``src`` to ``dst`` in one step, over a file that stands there."""
+    jvm = spark.sparkContext._jvm
+    source, fs = _fs(spark, src)
+    target, _ = _fs(spark, dst)
+    if is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        # The plain local file system renames over files and keeps no checksum beside them.
+        if not fs.getRawFileSystem().rename(source, target):
+            raise OSError(f"could not rename {src} to {dst}")
+        return
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target, overwrite)
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the calling job created earlier in the same run."""
     p, fs = _fs(spark, path)

@@ -53,21 +53,21 @@ def read_rejects(spark: SparkSession, paths: list[str], columns: list[str]) -> D
 def write_named_csv(df: DataFrame, folder: str, name: str, header: bool = True) -> str:
     """Write ``df`` as exactly one CSV file ``folder/name``; returns its path.
 
-    Spark writes one part into a new temporary folder inside ``folder``; the part is then
-    renamed to ``name`` and the temporary folder, which this call made, is removed.
+    Spark writes one part into a new temporary folder inside ``folder``. The part is then
+    renamed to ``name``, over an earlier export of that name, and the temporary folder,
+    which this call made, is removed.
     """
     spark = df.sparkSession
-    tmp = f"{folder.rstrip('/')}/_tmp-{uuid.uuid4().hex}"
-    df.repartition(1).write.mode("errorifexists").options(
-        header=str(header).lower(), lineSep="\n", escape="\\").csv(tmp)
-    parts = [n for n in files.list_names(spark, tmp) if n.startswith("part-")]
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one part file in {tmp}, found {len(parts)}")
-    target = f"{folder.rstrip('/')}/{name}"
-    if files.exists(spark, target):
-        raise FileExistsError(target)
-    files.rename(spark, f"{tmp}/{parts[0]}", target)
-    files.remove_own(spark, tmp)
+    tmp, target = f"{folder.rstrip('/')}/_tmp-{uuid.uuid4().hex}", f"{folder.rstrip('/')}/{name}"
+    try:
+        df.repartition(1).write.options(**CSV_OPTIONS | {"header": str(header).lower()}).csv(tmp)
+        parts = [n for n in files.list_names(spark, tmp) if n.startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"expected one part file in {tmp}, found {len(parts)}")
+        files.replace(spark, f"{tmp}/{parts[0]}", target)
+    finally:
+        if files.exists(spark, tmp):
+            files.remove_own(spark, tmp)
     return target
 
 

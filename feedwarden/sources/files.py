@@ -56,6 +56,10 @@ def read_landed_lines(spark: SparkSession, raw_root: str, listing: DataFrame) ->
     listing is per file and is collected to name the input paths.
     """
     files = listing.select("upload_id", "file_path")
+    hidden = files.where(F.substring_index("file_path", "/", -1).rlike("^[_.]")).first()
+    if hidden:
+        raise ValueError(f"{hidden['file_path']} cannot be read: Spark skips files whose names "
+                         "begin with '_' or '.'; deliver it under another name")
     paths = [r["file_path"] for r in files.select("file_path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], LINES_SCHEMA)

@@ -22,14 +22,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.operators.contracts import Contract, load_contracts
-from feedwarden.operators.publish import Run
+from feedwarden.operators.publish import Destinations, Run
 from feedwarden.operators.validation import Validation
-from feedwarden.session import fresh_folder
+from feedwarden.session import fresh_folder, stage
 from feedwarden.sinks import files
 from feedwarden.sources.tables import LandingZone
 
@@ -37,8 +37,8 @@ NOTICE_SCHEMA = "upload_id bigint, file_path string, landed_at timestamp"
 
 REPORT_SCHEMA = ("upload_id bigint, file_path string, landed_at timestamp, feed string, "
                  "day date, status string, verdict string, data_rows bigint, "
-                 "valid_rows bigint, rejected_rows bigint, published boolean, "
-                 "clean_path string, reject_path string, clean_dest string, batch bigint")
+                 "valid_rows bigint, rejected_rows bigint, clean_dest string, "
+                 "reject_dest string, batch bigint")
 
 TOTALS_SCHEMA = ("feed string, day date, files bigint, data_rows bigint, valid_rows bigint, "
                  "rejected_rows bigint")
@@ -75,57 +75,54 @@ def _earlier_reports(spark: SparkSession, reports: str) -> DataFrame | None:
     return spark.read.schema(REPORT_SCHEMA).parquet(reports)
 
 
+def _standing(landed: DataFrame) -> DataFrame:
+    """Of all uploads so far, those whose output should stand: the latest of its path, with
+    a good header, and alone in claiming its clean destination."""
+    latest = landed.groupBy("file_path").agg(F.max_by(
+        F.struct("upload_id", "status", "clean_dest", "reject_dest"), F.struct("landed_at", "upload_id"))
+        .alias("u")).select("u.*")
+    alone = (latest.where("clean_dest is not null").groupBy("clean_dest")
+             .agg(F.count("*").alias("n")).where("n = 1").select("clean_dest"))
+    return latest.where("status = 'checked'").join(alone, "clean_dest", "left_semi")
+
+
 def _validate_batch(spark: SparkSession, contract_docs: DataFrame,
                     contracts: dict[str, Contract], lines_for: LinesFor, clean_root: str,
                     reports: str, batch: DataFrame, batch_id: int) -> None:
+    """Judge a batch's uploads and bring the published outputs up to date.
+
+    What should stand follows from all uploads so far, whatever order they arrive in, so
+    the outputs after the last batch are those of one run over the whole landing zone.
+    """
     listing = batch.select("upload_id", "file_path", "landed_at").dropDuplicates(["upload_id"])
-    ids = listing.select("upload_id")
-    if ids.isEmpty():
+    if listing.isEmpty():
         return
     lines = lines_for(listing)
     v = Validation(LandingZone(contract_docs, listing, lines, None), contracts)
-    verdicts = v.verdicts()
-
-    # Publish per path only its latest landing that may publish, and only when no later
-    # landing of that path was published by an earlier batch: the published state then
-    # follows landing order, whatever order the notices arrive in.
-    newest = Window.partitionBy("file_path").orderBy(F.col("landed_at").desc(),
-                                                    F.col("upload_id").desc())
-    winners = (verdicts.where("status = 'checked'")
-               .withColumn("k", F.row_number().over(newest)).where("k = 1")
-               .select("upload_id", "file_path", "landed_at"))
+    judged = stage(v.verdicts().select(
+        "upload_id", "file_path", "landed_at", "feed", F.col("path_date").alias("day"), "status", "verdict",
+        "data_rows", "valid_rows", "rejected_rows", F.col("clean_path").alias("clean_dest"),
+        F.col("reject_path").alias("reject_dest")), "judged")
+
+    facts = ["upload_id", "file_path", "landed_at", "status", "clean_dest", "reject_dest"]
     earlier = _earlier_reports(spark, reports)
+    landed = judged.select(facts) if earlier is None else judged.select(facts).unionByName(earlier.select(facts))
+    standing = stage(_standing(landed), "standing")
     if earlier is not None:
-        # A landing older than one already published for its path must not replace it,
-        # and a destination held by another path is refused, as a landing-zone run does.
-        done = earlier.where("published").select(
-            F.col("file_path").alias("p_path"), F.col("landed_at").alias("p_landed"),
-            F.col("upload_id").alias("p_id"), F.col("clean_dest").alias("dest"))
-        mine = v.plan.select("upload_id", F.col("clean_path").alias("dest"))
-        older = winners.join(done, F.col("file_path") == F.col("p_path")).where(
-            (F.col("p_landed") > F.col("landed_at")) |
-            ((F.col("p_landed") == F.col("landed_at")) & (F.col("p_id") > F.col("upload_id"))))
-        taken = winners.join(mine, "upload_id").join(done, "dest").where(
-            F.col("p_path") != F.col("file_path"))
-        winners = (winners.join(older.select("upload_id"), "upload_id", "left_anti")
-                   .join(taken.select("upload_id"), "upload_id", "left_anti"))
-    winners = winners.cache()
-    published = winners.limit(0).select("upload_id")
+        # Only destinations that this batch claims can have lost their output.
+        touched = landed.join(judged.select("clean_dest"), "clean_dest", "left_semi").where("status = 'checked'")
+        lost = (touched.select(F.col("clean_dest").alias("path")).union(touched.select("reject_dest")).distinct()
+                .join(standing.select(F.col("clean_dest").alias("path")).union(standing.select("reject_dest")),
+                      "path", "left_anti"))
+        outputs = Destinations(spark, clean_root)
+        for row in lost.toLocalIterator():
+            outputs.withdraw(row["path"])
+    winners = listing.join(standing, "upload_id", "left_semi")
     if not winners.isEmpty():
-        result = Run(spark, contract_docs, winners,
-                     lines.join(winners.select("upload_id"), "upload_id", "left_semi"),
-                     clean_root, contracts).run()
-        published = result.report.where("published").select("upload_id")
-    published = published.select("upload_id", F.lit(True).alias("published"))
-    rep = verdicts.join(published, "upload_id", "left").select(
-        "upload_id", "file_path", "landed_at", "feed", F.col("path_date").alias("day"),
-        "status", "verdict", "data_rows", "valid_rows", "rejected_rows",
-        F.coalesce("published", F.lit(False)).alias("published"),
-        F.when(F.col("valid_rows") > 0, F.col("clean_path")).alias("clean_path"),
-        F.when(F.col("rejected_rows") > 0, F.col("reject_path")).alias("reject_path"),
-        F.col("clean_path").alias("clean_dest"))
-    _publish_once(spark, reports, f"batch={batch_id}", rep.coalesce(1))
-    winners.unpersist()
+        targets = winners.select("upload_id", F.lit(True).alias("writes_clean"), F.lit(True).alias("writes_rejects"))
+        Run(spark, contract_docs, winners, lines.join(targets, "upload_id", "left_semi"), clean_root, contracts,
+            targets=targets).run()
+    _publish_once(spark, reports, f"batch={batch_id}", judged.coalesce(1))
 
 
 def validate_arrivals(spark: SparkSession, arrivals: DataFrame, contract_docs: DataFrame,
@@ -150,8 +147,19 @@ def validate_arrivals(spark: SparkSession, arrivals: DataFrame, contract_docs: D
 
 
 def read_reports(spark: SparkSession, reports: str) -> DataFrame:
-    """Every committed per-upload report row."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(reports)
+    """Every upload's verdict and counts, with the destinations of its outputs.
+
+    ``clean_path`` and ``reject_path`` are null where there are no such rows, and where
+    several paths claim one clean destination, as these are written nowhere.
+    """
+    rows = spark.read.schema(REPORT_SCHEMA).parquet(reports)
+    shared = (rows.groupBy("clean_dest").agg(F.min("file_path").alias("a"), F.max("file_path").alias("b"))
+              .where("a != b").select("clean_dest", F.lit(True).alias("shared")))
+    free = F.col("shared").isNull()
+    return rows.join(shared, "clean_dest", "left").select(
+        *(c for c in rows.columns if c not in ("clean_dest", "reject_dest")),
+        F.when(free & (F.col("valid_rows") > 0), F.col("clean_dest")).alias("clean_path"),
+        F.when(free & (F.col("rejected_rows") > 0), F.col("reject_dest")).alias("reject_path"))
 
 
 def feed_day_totals(spark: SparkSession, reports: str, snapshots: str, checkpoint: str,

@@ -63,9 +63,7 @@ def test_rerun_replaces_output_and_removes_stale_rejects(spark, zone, tmp_path,
                             zone.uploads.where("upload_id = 5").select(
                                 "upload_id", "file_path", "landed_at"), fail=False)
     assert second.report.first()["verdict"] == "passed"
-    gone = read_rejects(spark, [f"{clean}/{rep['reject_path']}"],
-                        ["widget_id", "label", "price", "made_at", ERROR_COLUMN])
-    assert gone.count() == 0
+    assert not os.path.exists(f"{clean}/{rep['reject_path']}")
     assert spark.read.parquet(f"{clean}/{rep['clean_path']}").count() == 1
 
 

@@ -43,26 +43,6 @@ def test_duplicate_records_within_one_file(spark, zone_dir):
     assert dup[0]["upload_id"] == 1
 
 
-def test_table_driven_check_gives_the_same_errors(spark, zone_dir):
-    from feedwarden.sources.tables import landing_zone
-    v = Validation(landing_zone(spark, zone_dir))
-    per_feed = v.annotated(by_table=False).select("upload_id", "line_no", "errors")
-    by_table = v.annotated(by_table=True).select("upload_id", "line_no", "errors")
-    assert per_feed.exceptAll(by_table).count() == 0
-    assert by_table.exceptAll(per_feed).count() == 0
-    assert by_table.count() == 10
-
-
-def test_table_driven_check_on_delivered_tables(spark):
-    from conftest import data_dir
-    from feedwarden.sources.tables import landing_zone
-    v = Validation(landing_zone(spark, f"{data_dir()}/sf0.01"))
-    per_feed = v.annotated(by_table=False).select("upload_id", "line_no", "errors")
-    by_table = v.annotated(by_table=True).select("upload_id", "line_no", "errors")
-    assert per_feed.exceptAll(by_table).count() == 0
-    assert by_table.exceptAll(per_feed).count() == 0
-
-
 def test_contract_coverage_counts_named_and_unchecked_header_cells(spark, zone_dir):
     rows = verdicts.contract_coverage(spark, zone_dir).collect()
     got = {r["header_cell"]: (r["named"], r["files"]) for r in rows}
