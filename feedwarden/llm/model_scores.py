@@ -18,9 +18,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.llm.encoding import key_and_text
 from feedwarden.llm.shingles import mix, text_slices, word_hashes
 from feedwarden.sources.tables import read_table
 
@@ -44,20 +45,23 @@ def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SLOTS), np.int64)
+    counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
         for part in text_slices(batch, "text"):
-            n, _, word, pair = slots(part.column("text"))
-            in_target = np.repeat(part.column("target").to_numpy(zero_copy_only=False), n)
-            for found in (word, pair):
-                counts[1] += np.bincount(found, minlength=SLOTS)
-                counts[0] += np.bincount(found[in_target], minlength=SLOTS)
-    used = np.flatnonzero(counts[1])
+            _, _, word, pair = slots(part.column("text"))
+            counts += np.bincount(word, minlength=SLOTS) + np.bincount(pair, minlength=SLOTS)
+    used = np.flatnonzero(counts)
     for first in range(0, len(used), 100_000):
         slot = used[first:first + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(slot.astype(np.int32)), pa.array(counts[0][slot]), pa.array(counts[1][slot])],
-            ["slot", "target", "background"])
+        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
+
+
+def count_slots(texts: DataFrame) -> np.ndarray:
+    """How often each slot occurs in the column ``text``; at most ``SLOTS`` rows are gathered."""
+    found = texts.mapInArrow(_count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(SLOTS)
+    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    return counts
 
 
 def _own(text: np.ndarray, slot: np.ndarray) -> np.ndarray:
@@ -66,7 +70,7 @@ def _own(text: np.ndarray, slot: np.ndarray) -> np.ndarray:
     return times[place]
 
 
-def _losses(counts: np.ndarray, own: list[np.ndarray], places: list[np.ndarray], scale: float) -> np.ndarray:
+def _losses(counts: np.ndarray, own: list, places: list[np.ndarray], scale: float) -> np.ndarray:
     """Each word's loss in bits, given the word before it."""
     before, word, pair = ((counts[p] - o) * scale for p, o in zip(places, own))
     total = counts[:VOCABULARY].sum() * scale
@@ -75,47 +79,46 @@ def _losses(counts: np.ndarray, own: list[np.ndarray], places: list[np.ndarray],
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Mean losses of each text, by the target model with and without the text itself."""
     target, background = model.value
     scale = target[:VOCABULARY].sum() / max(1.0, background[:VOCABULARY].sum())
     for batch in batches:
         for part in text_slices(batch, "text"):
             n, *places = slots(part.column("text"))
             text = np.repeat(np.arange(len(n)), n)
-            in_target = np.repeat(part.column("target").to_numpy(zero_copy_only=False), n)
             own = [_own(text, p) for p in places]
-            losses = [_losses(target, [o * in_target for o in own], places, 1.0),
-                      _losses(background, own, places, scale)]
-            means = [np.bincount(text, x, len(n)) / np.maximum(n, 1) for x in losses]
-            none = n == 0
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(n), *(pa.array(m, mask=none) for m in means),
-                 pa.array(means[0] - means[1], mask=none)],
-                ["doc_id", "n_words", "target_loss", "background_loss", "score"])
+            losses = (_losses(target, [0, 0, 0], places, 1.0), _losses(target, own, places, 1.0),
+                      _losses(background, own, places, scale))
+            means = [pa.array(np.bincount(text, x, len(n)) / np.maximum(n, 1), mask=n == 0) for x in losses]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n), *means],
+                                             ["doc_id", "n_words", "with_own", "without_own", "background_loss"])
 
 
-def score_documents(docs: DataFrame, target: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` (bits per word) and
     ``score``, their difference, for every row of ``docs``.
 
-    ``target`` says which rows are the target corpus; null counts as no. Texts without
-    words have no losses and no score. Without any target row, the target model knows
-    nothing, and all scores say so alike. Other columns are ignored.
+    ``target`` has the ids of the target corpus in its first column. Texts without words
+    have no losses and no score, and rows without an id belong to no target. Without any
+    target row, the target model knows nothing: all words cost the same. Other columns are
+    ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"),
-                       F.coalesce(target, F.lit(False)).alias("target"))
+    rows = key_and_text(docs, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    counts = (rows.select("text", "target").mapInArrow(_count, "slot int, target bigint, background bigint")
-              .groupBy("slot").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-              .toArrow())  # SLOTS rows at most
-    model = np.zeros((2, SLOTS))
-    model[:, counts.column("slot").to_numpy()] = [counts.column(c).to_numpy() for c in ("target", "background")]
-    return rows.mapInArrow(partial(_score, model=docs.sparkSession.sparkContext.broadcast(model)), (
-        f"doc_id {kind}, n_words bigint, target_loss double, background_loss double, score double"))
+    ids = target.select(F.col(target.columns[0]).alias("doc_id")).distinct()
+    # Whole texts meet the target's ids by a merge join at any size.
+    model = np.stack([count_slots(rows.join(ids.hint("merge"), "doc_id", "left_semi").select("text")),
+                      count_slots(rows.select("text"))])
+    found = rows.mapInArrow(partial(_score, model=docs.sparkSession.sparkContext.broadcast(model)), (
+        f"doc_id {kind}, n_words bigint, with_own double, without_own double, background_loss double"))
+    # In a target document, its own words are taken out of the target model.
+    loss = F.when(F.col("in_target"), F.col("without_own")).otherwise(F.col("with_own"))
+    return (found.join(ids.withColumn("in_target", F.lit(True)), "doc_id", "left")
+            .select("doc_id", "n_words", loss.alias("target_loss"), "background_loss",
+                    (loss - F.col("background_loss")).alias("score")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored against those that people have labelled as good."""
-    good = (read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct()
-            .withColumn("good", F.lit(True)))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    return score_documents(docs, F.col("good"))
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return score_documents(read_table(spark, folder, "documents"), good)

@@ -84,11 +84,13 @@ def test_scores_tell_good_documents_from_poor_ones(spark):
 
 
 def test_scores_of_odd_rows(odd_documents, no_documents):
-    found = score_documents(odd_documents, F.col("doc_id") == 1).collect()
+    target = odd_documents.where("doc_id = 1").select("doc_id")
+    found = score_documents(odd_documents, target).collect()
     assert len(found) == odd_documents.count()
     assert all((r["score"] is None) == (r["n_words"] == 0) for r in found)
-    assert len({r["score"] for r in score_documents(odd_documents, F.lit(None).cast("boolean")).collect()} - {None}) > 0
-    assert score_documents(no_documents, F.lit(True)).count() == 0
+    nothing = score_documents(odd_documents, target.where("false")).where("n_words > 0").collect()
+    assert len({round(r["target_loss"], 6) for r in nothing}) == 1
+    assert score_documents(no_documents, target).count() == 0
 
 
 def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, tmp_path):
