@@ -7,12 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedwarden.functions.cells import clean_line, is_blank
 from feedwarden.operators import uploads as U
 from feedwarden.operators.contracts import parsed_docs, valid_contract_docs
 from feedwarden.operators.records import first_records, line_stats, records
 from feedwarden.operators.validation import Validation
 from feedwarden.plans.records import record_key
-from feedwarden.sources.tables import landing_zone
+from feedwarden.sources.tables import landing_zone, read_table
 
 
 # The same results stated in SQL over the tables (DuckDB dialect), to check the jobs.
@@ -198,3 +199,47 @@ def cross_delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("upload_id", "line_no", "feed",
                       (F.col("holders") - 1).cast("bigint").alias("other_uploads"),
                       "first_upload_id")
+
+
+# Delivered days that a day's volume is compared with, and how far it may be off.
+USUAL_DAYS = 7
+UNUSUAL_FACTOR = 2
+
+
+def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed's data records per delivery day, against the median of its recent days."""
+    z = landing_zone(spark, folder)
+    files = (U.with_path_date(U.with_lineage(U.with_current(z.uploads)))
+             .where("current and path_date is not null").select("upload_id", "feed", "path_date"))
+    text = clean_line(F.col("line"), F.col("line_no"))
+    counts = z.upload_lines.where(~is_blank(text)).groupBy("upload_id").agg(F.count("*").alias("n"))
+    days = (files.join(counts, "upload_id", "left")
+            .groupBy("feed", F.col("path_date").alias("day"))
+            .agg(F.sum(F.greatest(F.coalesce("n", F.lit(0)) - 1, F.lit(0))).alias("data_records")))
+    recent = Window.partitionBy("feed").orderBy("day").rowsBetween(-USUAL_DAYS, -1)
+    seen = F.array_sort(F.collect_list("data_records").over(recent))
+    n = F.size("seen")
+    middle = (F.get("seen", F.floor((n - 1) / 2).cast("int")) + F.get("seen", F.floor(n / 2).cast("int"))) / 2
+    usual = F.when(n > 0, middle)
+    off = (F.col("data_records") * UNUSUAL_FACTOR < usual) | (F.col("data_records") > UNUSUAL_FACTOR * usual)
+    return days.withColumn("seen", seen).select(
+        "feed", "day", "data_records", usual.alias("usual_records"), off.alias("unusual"))
+
+
+def capacity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each feed lands per month, from the stored blocks' sizes alone.
+
+    Malformed paths count under an empty source and feed.
+    """
+    uploads = U.with_lineage(U.with_current(landing_zone(spark, folder).uploads))
+    sizes = (read_table(spark, folder, "upload_blocks").distinct()
+             .groupBy("upload_id").agg(F.sum("size_bytes").alias("size")))
+    size = F.coalesce("size", F.lit(0))
+    months = (uploads.join(sizes, "upload_id", "left")
+              .groupBy(F.coalesce("source", F.lit("")).alias("source"), F.coalesce("feed", F.lit("")).alias("feed"),
+                       F.to_date(F.date_trunc("month", "landed_at")).alias("month"))
+              .agg(F.count("*").alias("files"), F.sum(size).alias("bytes"),
+                   F.sum(F.when(F.col("current"), 0).otherwise(size)).alias("superseded_bytes"),
+                   F.max(size).alias("largest_file_bytes")))
+    so_far = Window.partitionBy("source", "feed").orderBy("month")
+    return months.withColumn("total_bytes", F.sum("bytes").over(so_far))

@@ -195,3 +195,21 @@ def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
                     F.regexp_extract("message", pattern, 1).alias("column_name"),
                     F.regexp_extract("message", pattern, 2).alias("reason"),
                     "rows", "uploads")
+
+
+def failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each current delivery failed: its expected and actual header, or the number of
+    its bad rows and every distinct reason."""
+    v = validation(spark, folder)
+    reasons = (v.annotated().where("current and errors != ''")
+               .select("upload_id", F.explode(F.split("errors", r"\|")).alias("reason"))
+               .groupBy("upload_id").agg(F.sort_array(F.collect_set("reason")).alias("reasons")))
+    bad_header, bad_rows = F.col("verdict") == "bad_header", F.col("verdict") == "bad_rows"
+    return (v.verdicts().where("current and verdict != 'passed'").join(reasons, "upload_id", "left").select(
+        "upload_id", "file_path", "verdict",
+        F.when(bad_header, F.size("expected")).alias("expected_columns"),
+        F.when(bad_header, F.coalesce(F.array_size("header_cells"), F.lit(0))).alias("actual_columns"),
+        F.when(bad_header, F.col("expected")).alias("expected_header"),
+        F.when(bad_header, F.col("header_cells")).alias("actual_header"),
+        F.when(bad_rows, F.col("rejected_rows")).alias("rejected_rows"),
+        F.when(bad_rows, F.col("reasons")).alias("reasons")))
