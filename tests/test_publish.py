@@ -4,13 +4,18 @@ and replacement on re-runs."""
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 
 from feedwarden.operators.contracts import load_contracts
-from feedwarden.operators.publish import FeedValidationError
+from feedwarden.operators.publish import FeedValidationError, ReconcileError, Run
 from feedwarden.plans import jobs
+from feedwarden.plans.files import export_named_csv
+from feedwarden.plans.requests import validate_requests
 from feedwarden.sinks.writers import ERROR_COLUMN, read_rejects
+from feedwarden.sources.files import read_landed_lines
+from feedwarden.streaming import landing as S
 
 from conftest import W1
 
@@ -68,8 +73,6 @@ def test_rerun_replaces_output_and_removes_stale_rejects(spark, zone, tmp_path,
 
 
 def test_colliding_deliveries_are_counted_but_written_nowhere(spark, zone, tmp_path, scratch):
-    from datetime import datetime
-
     from conftest import HEADER
     # Two made-up versions of one extract under names that share a clean destination.
     v1 = "src/widgets/2024/02/01/widgets_20240201.v1.csv"
@@ -92,3 +95,139 @@ def test_colliding_deliveries_are_counted_but_written_nowhere(spark, zone, tmp_p
     assert not report[21]["published"] and not report[22]["published"]
     assert report[21]["clean_path"] is None and report[21]["reject_path"] is None
     assert not os.path.exists(f"{clean}/src/widgets/2024/02/01")
+
+
+LISTING = "upload_id bigint, file_path string, landed_at timestamp"
+# Made-up extracts: two names that share a clean destination, each with a bad row.
+CLASH = {31: ("src/widgets/2024/03/01/w.v1.csv", ["1,a,1.0,", "x,b,2.0,"]),
+         32: ("src/widgets/2024/03/01/w.v2.csv", ["2,a,1.0,", "3,a,1.0,", "y,b,2.0,"])}
+
+
+def outputs(root: str) -> dict[str, int]:
+    """The published folders under a root, with their numbers of part files."""
+    found = {}
+    for folder, _, names in os.walk(root):
+        if any(n.startswith("part-") for n in names):
+            found[os.path.relpath(folder, root)] = len([n for n in names if not n.startswith((".", "_"))])
+    return found
+
+
+def numbered(spark, files: dict[int, list[str]]):
+    rows = [(u, i + 1, line) for u, lines in files.items() for i, line in enumerate(lines)]
+    return spark.createDataFrame(rows, "upload_id bigint, line_no bigint, line string")
+
+
+def clash_zone(spark, zone, requests=()):
+    from conftest import HEADER
+    from feedwarden.sources.tables import LandingZone
+    from feedwarden.streaming.landing import REQUEST_SCHEMA
+    uploads = spark.createDataFrame(
+        [(u, path, datetime(2024, 3, 2, u - 30)) for u, (path, _) in CLASH.items()], LISTING)
+    return LandingZone(zone.contract_docs, uploads, numbered(spark, {u: [HEADER, *x] for u, (_, x) in CLASH.items()}),
+                       spark.createDataFrame(list(requests), REQUEST_SCHEMA))
+
+
+def test_redelivery_without_rows_leaves_no_output(spark, zone, scratch):
+    from conftest import HEADER
+    clean = f"{scratch}/clean"
+    one = spark.createDataFrame([(1, W1, datetime(2024, 1, 3))], LISTING)
+    for lines in ([HEADER, "1,a,1.0,", "x,b,2.0,"], [HEADER]):
+        Run(spark, zone.contract_docs, one, numbered(spark, {1: lines}), clean).run()
+        assert len(outputs(clean)) == (2 if len(lines) > 1 else 0)
+    # What was replaced is kept beside the clean root, and nothing waits to be moved.
+    assert len(outputs(f"{clean}.replaced")) == 2 and not outputs(f"{clean}.incoming")
+
+
+def test_bad_header_changes_nothing(spark, zone, scratch):
+    from conftest import HEADER
+    clean = f"{scratch}/clean"
+    one = spark.createDataFrame([(1, W1, datetime(2024, 1, 3))], LISTING)
+    for lines in ([HEADER, "1,a,1.0,"], ["other,header", "1,a"]):
+        Run(spark, zone.contract_docs, one, numbered(spark, {1: lines}), clean).run()
+        assert len(outputs(clean)) == 1
+
+
+def test_count_mismatch_always_fails_and_publishes_nothing(spark, zone, scratch, monkeypatch):
+    from conftest import HEADER
+    write = Run._write
+    monkeypatch.setattr(Run, "_write", lambda self, rows, *a: write(self, rows.where("cells[0] != '2'"), *a))
+    one = spark.createDataFrame([(1, W1, datetime(2024, 1, 3))], LISTING)
+    run = Run(spark, zone.contract_docs, one, numbered(spark, {1: [HEADER, "1,a,1.0,", "2,b,1.0,"]}), f"{scratch}/clean")
+    with pytest.raises(ReconcileError) as failure:
+        run.run()
+    row = failure.value.reconciliation.first()
+    assert (row["expected_valid"], row["published_valid"], row["ok"]) == (2, 1, False)
+    assert not outputs(f"{scratch}/clean")
+
+
+def test_jobs_do_not_grow_with_deliveries(spark, zone, scratch):
+    from conftest import HEADER
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = []
+    for n in (2, 12):
+        group = f"run-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        listing = spark.createDataFrame(
+            [(i, f"src/widgets/2024/04/01/w{i}.csv", datetime(2024, 4, 2)) for i in range(n)], LISTING)
+        Run(spark, zone.contract_docs, listing, numbered(spark, {i: [HEADER, "1,a,1.0,", "x,b,2.0,"] for i in range(n)}),
+            f"{scratch}/clean-{n}").run()
+        assert len(outputs(f"{scratch}/clean-{n}")) == 2 * n
+        jobs_run.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_run[1] <= jobs_run[0] + 2
+
+
+def test_unknown_path_is_an_error(spark, zone, raw_root, scratch):
+    with pytest.raises(FileNotFoundError, match="nowhere.csv"):
+        jobs.validate_file(spark, raw_root, scratch, zone.contract_docs, zone.uploads, "src/widgets/nowhere.csv")
+
+
+def test_failure_says_which_header_was_found(spark, zone, raw_root, scratch):
+    from conftest import W2
+    with pytest.raises(FeedValidationError, match=r"expected \['widget id'.*found \['widget_id'"):
+        jobs.validate_file(spark, raw_root, f"{scratch}/clean", zone.contract_docs, zone.uploads, W2)
+
+
+def test_hidden_file_name_is_refused(spark, scratch):
+    listing = spark.createDataFrame([(1, "src/widgets/2024/01/02/_x.csv", datetime(2024, 1, 3))], LISTING)
+    with pytest.raises(ValueError, match="_x.csv"):
+        read_landed_lines(spark, scratch, listing)
+
+
+def test_replay_ends_like_runs_one_by_one(spark, zone, scratch):
+    requests = [(1, datetime(2024, 3, 3, 1), CLASH[32][0], None), (2, datetime(2024, 3, 3, 2), CLASH[31][0], None),
+                (2, datetime(2024, 3, 3, 2), CLASH[31][0], None), (3, datetime(2024, 3, 3, 3), "nowhere", None)]
+    z = clash_zone(spark, zone, requests)
+    got = {r["request_id"]: r["outcome"] for r in validate_requests(spark, z, f"{scratch}/replay").collect()}
+    assert got == {1: "bad_rows", 2: "bad_rows", 3: "missing"}
+    for upload in (32, 31):
+        every = spark.createDataFrame([(upload, True, True)], "upload_id bigint, writes_clean boolean, writes_rejects boolean")
+        Run(spark, z.contract_docs, z.uploads.where(f"upload_id = {upload}"), z.upload_lines, f"{scratch}/one",
+            targets=every).run()
+    assert outputs(f"{scratch}/replay") == outputs(f"{scratch}/one") and len(outputs(f"{scratch}/one")) == 3
+    clean = "src/widgets/2024/03/01/w.parquet"
+    assert spark.read.parquet(f"{scratch}/replay/{clean}").first()["widget_id"] == 1
+
+
+def test_stream_withdraws_outputs_that_collide_later(spark, zone, scratch):
+    z = clash_zone(spark, zone)
+    lines_for = lambda listing: z.upload_lines.join(listing.select("upload_id"), "upload_id", "left_semi")
+    os.makedirs(f"{scratch}/reports")
+    for upload, standing in ((31, 2), (32, 0)):
+        z.uploads.where(f"upload_id = {upload}").coalesce(1).write.parquet(f"{scratch}/notices/wave={upload}")
+        S.validate_arrivals(spark, S.notices(spark, f"{scratch}/notices/*"), z.contract_docs, lines_for,
+                            f"{scratch}/clean", f"{scratch}/reports", f"{scratch}/progress").awaitTermination()
+        assert len(outputs(f"{scratch}/clean")) == standing
+    found = S.read_reports(spark, f"{scratch}/reports").collect()
+    assert {(r["verdict"], r["clean_path"], r["reject_path"]) for r in found} == {("bad_rows", None, None)}
+
+
+def test_named_export_replaces_only_its_own_file(spark, scratch):
+    folder = f"{scratch}/export"
+    os.makedirs(folder)
+    with open(f"{folder}/other.txt", "w") as file:
+        file.write("kept")
+    for rows in ([(" padded ", 'a "b", c')] * 3, [(" padded ", 'a "b", c')]):
+        back = export_named_csv(spark.createDataFrame(rows, "x string, y string"), folder, "report.csv")
+        assert [tuple(r) for r in back.collect()] == rows
+        assert sorted(os.listdir(folder)) == ["other.txt", "report.csv"]
