@@ -44,6 +44,17 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
     rename(spark, src, dst)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it."""
+    p, fs = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def replace(spark: SparkSession, src: str, dst: str) -> None:
     """Rename the file ``src`` to ``dst`` in one step, over a file that stands there."""
     jvm = spark.sparkContext._jvm
