@@ -98,14 +98,15 @@ def group_copies(docs: DataFrame, id_col: str | Column = "doc_id", text_col: str
                            "kept boolean, edge boolean")
         .withColumn("part", F.spark_partition_id()), "copies")
     at_edge = runs.where("edge")
-    # Up to two runs per range: the first and the last.
+    # Up to two runs per range, the first and the last: small enough to broadcast, so that the
+    # rows of a text that many documents share stay where they are.
     joined = (at_edge.groupBy("text_sha256", "part")
               .agg(F.min_by("keep_id", ~F.col("kept")).alias("head"), F.max("group_size").alias("size"))
               .groupBy("text_sha256")
               .agg(F.min("part").alias("first"), F.min_by("head", "part").alias("keep_id"),
                    F.sum("size").alias("group_size")))
     columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
-    whole = at_edge.drop("keep_id", "group_size").join(joined, "text_sha256").withColumn(
+    whole = at_edge.drop("keep_id", "group_size").join(F.broadcast(joined), "text_sha256").withColumn(
         "kept", F.col("kept") & (F.col("part") == F.col("first")))
     return runs.where("not edge").select(columns).unionByName(whole.select(columns))
 
