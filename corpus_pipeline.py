@@ -22,18 +22,18 @@ from feedwarden.sources.tables import read_table
 
 
 def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
-    """The rows of a stored table that ``judge`` keeps, with all their columns.
+    """The rows of a table that ``judge`` keeps, with all their columns.
 
-    Rows are told apart by their place in the table's files, so repeated and missing
-    document ids do no harm.
+    Rows are told apart by numbers of their own, so repeated and missing document ids do no
+    harm. The numbers are stored with the rows, as two scans of one table may count its rows
+    differently: how files are split depends on the cores at hand.
     """
     row = "row"
     while row in docs.columns:
         row += "_"
-    place = F.monotonically_increasing_id()
-    verdicts = judge(docs, id_col=F.struct(F.col("doc_id"), place.alias("row"))).where("kept")
-    return (docs.withColumn(row, place).join(verdicts.select(F.col("doc_id.row").alias(row)), row, "left_semi")
-            .select(docs.columns))
+    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    verdicts = judge(numbered, id_col=F.struct(F.col("doc_id"), F.col(row).alias("row"))).where("kept")
+    return numbered.join(verdicts.select(F.col("doc_id.row").alias(row)), row, "left_semi").select(docs.columns)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from feedwarden.sources.tables import read_table
 
 # Share of a template's words that a text must have.
 COVERAGE = 0.85
+# A statement may spread over so many times its template's words: the usual notice of the
+# GPL names its publisher between the licence and the version, and takes 19 words for 9.
+SPREAD = 3
 PUNCTUATION = ".,;:!?\"'()[]{}<>*#/"
 
 
@@ -116,32 +120,51 @@ class Scanner:
         self.words = [[code[w] for w in t.words] for t in templates]
         self.telling = [{code[w] for w in t.telling.split()} for t in templates]
 
-    def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, float, int, int]]:
-        """Text, licence, coverage, first word and number of words of every statement.
+    def scan(self, texts: pa.Array) -> Iterator[tuple[int, str, int, float, int, int]]:
+        """Text, licence, partners, coverage, first word and number of words of every statement.
 
-        A stretch of twice a template's length starts every length of it, so each
-        statement lies in one whole. Stretches with too few of its words are passed over.
+        A statement starts with one of its template's first words and ends with one of the
+        last, as only few may lack a partner. Each stretch between two such places is
+        aligned, if it is short enough and has the telling words.
         """
         n, codes, dictionary = words_of(texts)
         plain = pc.utf8_trim(pc.utf8_lower(dictionary), PUNCTUATION)
         known = pc.fill_null(pc.index_in(plain, pa.array(self.vocabulary)), -1).to_numpy()[codes]
-        text, begins = np.repeat(np.arange(len(n)), n), np.cumsum(n) - n
+        ends = np.cumsum(n)
         at = np.flatnonzero(known >= 0)
         for template, words, telling in zip(self.templates, self.words, self.telling):
-            size, least = len(words), COVERAGE * len(words)
+            size, least = len(words), ceil(COVERAGE * len(words))
             hits = at[np.isin(known[at], words)]
-            stretch = (hits - begins[text[hits]]) // size
-            key = np.concatenate([text[hits] * (len(known) + 1) + stretch,
-                                  (text[hits] * (len(known) + 1) + stretch - 1)[stretch > 0]])
-            keys, times = np.unique(key, return_counts=True)
-            for k in keys[times >= least]:
-                t, first = divmod(int(k), len(known) + 1)
-                first = begins[t] + first * size
-                window = known[first:min(first + 2 * size, begins[t] + n[t])].tolist()
-                pairs = align(window, words)
-                if len(pairs) >= least and telling <= {words[j] for _, j in pairs}:
-                    yield (t, template.license, len(pairs) / size, int(first - begins[t]) + pairs[0][0],
-                           pairs[-1][0] - pairs[0][0] + 1)
+            found = known[hits]
+            starts = np.flatnonzero(np.isin(found, words[:size - least + 1]))
+            text = np.searchsorted(ends, hits[starts], side="right")
+            limits = np.minimum(hits[starts] + SPREAD * size, ends[text])
+            stops = np.searchsorted(hits, limits)
+            full = stops - starts >= least
+            for word in telling:
+                places = np.append(hits[found == word], len(known))
+                full &= places[np.searchsorted(places, hits[starts])] < limits
+            lasts = np.flatnonzero(np.isin(found, words[least - 1:]))
+            statements = []
+            for t, start, stop in zip(text[full].tolist(), starts[full].tolist(), stops[full].tolist()):
+                best: list[tuple[int, int]] = []
+                for last in lasts[np.searchsorted(lasts, start + least - 1):np.searchsorted(lasts, stop)].tolist():
+                    pairs = align(found[start:last + 1].tolist(), words)
+                    if len(pairs) > len(best) and telling <= {words[j] for _, j in pairs}:
+                        best = pairs
+                    if len(best) == size:
+                        break
+                if len(best) >= least:
+                    first, end = int(hits[start + best[0][0]]), int(hits[start + best[-1][0]]) + 1
+                    statements.append((-len(best), end - first, first, t))
+            # Of stretches that overlap, the one with most partners is the statement, then the shortest.
+            kept: list[tuple[int, int]] = []
+            for partners, length, first, t in sorted(statements):
+                place = bisect_left(kept, (first, 0))
+                if ((place == len(kept) or first + length <= kept[place][0])
+                        and (place == 0 or kept[place - 1][1] <= first)):
+                    kept.insert(place, (first, first + length))
+                    yield t, template.license, -partners, -partners / size, first - int(ends[t] - n[t]), length
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,20 +174,20 @@ def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "text"):
             best: list[dict[tuple[str, int], tuple]] = [{} for _ in range(part.num_rows)]
-            for t, name, coverage, first, size in scanner.scan(part.column("text")):
+            for t, name, partners, coverage, first, size in scanner.scan(part.column("text")):
                 known = best[t].get((name, first))
                 if known is None or known[1] < coverage:
-                    best[t][name, first] = (name, coverage, first, size)
+                    best[t][name, first] = (name, coverage, first, size, partners)
             found = [[dict(zip(("license", "coverage", "first_word", "n_words"), x))
-                      for x in sorted(b.values(), key=lambda x: (-x[1], x[2], x[0]))] for b in best]
+                      for x in sorted(b.values(), key=lambda x: (-x[1], x[2], x[3], -x[4], x[0]))] for b in best]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, kind)], ["doc_id", "statements"])
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licence statements of every row of ``docs``, from its whole text.
 
-    Returns ``doc_id``; ``license``, the one covered best (then the first in the text), or
-    null; and ``statements``, all of them with ``coverage``, ``first_word`` and
+    Returns ``doc_id``; ``license``, the one covered best (then the first in the text, the
+    shortest, and the one with most words found), or null; and ``statements``, all of them with ``coverage``, ``first_word`` and
     ``n_words``. Null and empty texts have none. Other columns are ignored.
     """
     rows = key_and_text(docs, id_col, text_col)

@@ -145,3 +145,19 @@ def test_license_statements(spark, odd_documents, no_documents):
     assert (found[0]["statements"][0]["first_word"], found[0]["statements"][0]["n_words"]) == (500, 7)
     assert {r["license"] for r in scan_licenses(odd_documents).collect()} == {None}
     assert scan_licenses(no_documents).count() == 0
+
+
+def test_license_notices_are_found_at_every_place(spark):
+    # Public notices after made-up words.
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+           "option) any later version. See the GNU {}General Public License for more details.")
+    notices = {gnu.format("", 3, ""): ("GPL-3.0", 14, 19), gnu.format("", 2, ""): ("GPL-2.0", 14, 19),
+               gnu.format("Lesser ", 3, "Lesser "): ("LGPL-3.0", 14, 20),
+               "Licensed under the GNU Lesser General Public License, version 3.": ("LGPL-3.0", 0, 10),
+               "It is licensed under the terms of the MIT license.": ("MIT", 2, 8),
+               "Licensed under the terms of the MIT license. " * 2: ("MIT", 0, 8)}
+    rows = [(i, "filler " * i + notice, *found) for notice, found in notices.items() for i in range(40)]
+    found = scan_licenses(spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")).collect()
+    assert [(r["license"], r["statements"][0]["first_word"], r["statements"][0]["n_words"]) for r in found] == [
+        (name, i + first, size) for i, _, name, first, size in rows]

@@ -13,6 +13,7 @@ import corpus_pipeline
 from feedwarden.llm.archives import read_arc, read_warc, write_warc
 from feedwarden.llm.chat import format_examples, read_turns, written_conversations
 from feedwarden.llm.model_scores import quality_scores, score_documents
+from feedwarden.llm.repetition import judge_repetition
 from feedwarden.llm.staging import stage
 
 MARKS = ["</s>", "[INST]", "\\", "<s>", "[/INST]", "a", "\n", "é", "<", "[", "/s>", "<\\s>"]
@@ -106,3 +107,23 @@ def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, tmp_path):
     assert {r["doc_id"] for r in docs.collect()} == {10, 1, 2, 3}
     pieces = corpus_pipeline.pack_documents(spark, docs, str(tmp_path))
     assert {r["doc_id"] for r in pieces.select("doc_id").collect()} == {10, 1, 2, 3}
+
+
+def test_rows_are_matched_however_files_are_split(spark, tmp_path, monkeypatch):
+    # Made up: every other document is too short to keep.
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(100 if i % 2 else 2))) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(40, "doc_id").write.parquet(f"{tmp_path}/docs")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+
+    def judge_then_split_smaller(docs, id_col):
+        verdicts = stage(judge_repetition(docs, id_col=id_col), "verdicts")
+        spark.conf.set(size, "1")
+        return verdicts
+
+    monkeypatch.setattr(corpus_pipeline, "judge_repetition", judge_then_split_smaller)
+    try:
+        kept = corpus_pipeline.drop_poor_documents(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path)).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(r["doc_id"] for r in kept) == [i for i in range(40) if i % 2]
