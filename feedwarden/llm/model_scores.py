@@ -6,8 +6,10 @@ in what their texts say. A document's score is the mean difference of its words'
 below zero, the target model predicts it better. A document's own words are taken out of
 both models before it is scored.
 
-Words and word pairs are hashed into tables of fixed size. The models thus have a fixed
-size too, although every word of every document is counted.
+Every word and every pair has a count of its own, however large the corpus is. Texts are
+worked on in blocks. A block sends each of its distinct words and pairs once to the bucket
+that adds up their counts, and gets the sums back in the same order. No task holds more
+than a block or a bucket, and a word that is everywhere comes once from each block.
 """
 
 from __future__ import annotations
@@ -17,81 +19,143 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.llm.encoding import key_and_text
 from feedwarden.llm.shingles import mix, text_slices, word_hashes
+from feedwarden.llm.staging import stage
 from feedwarden.sources.tables import read_table
 
-# Powers of two: words of the vocabulary, and pairs of words.
-WORD_BITS, PAIR_BITS = 18, 21
-VOCABULARY = 1 << WORD_BITS
-SLOTS = VOCABULARY + (1 << PAIR_BITS)
 # Weight of the single-word model, in occurrences of the first word of a pair.
 PRIOR = 20.0
-
-
-def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's number of words; and for each word, the slots of the word before it, of
-    itself and of the pair. Before the first word of a text stands an empty word."""
-    n, words = word_hashes(texts)
-    before = np.concatenate([np.zeros(1, np.uint64), words[:-1]])[:len(words)]
-    before[(np.cumsum(n) - n)[n > 0]] = 0
-    word = lambda h: (mix(h) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    pair = (mix(mix(before) + words) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-    return n, word(before), word(words), VOCABULARY + pair
-
-
-def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SLOTS, np.int64)
+# Words and texts of a block.
+BLOCK = 1 << 21
+# Bytes of text for each bucket of counts, and the fewest buckets.
+BUCKET_BYTES, LEAST_BUCKETS = 16 << 20, 64
+
+# Keys are 64-bit hashes, even for words and odd for pairs. This one stands before a text.
+START = np.uint64(0)
+
+
+def _keys(n: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words, and of their pairs with the word before."""
+    words = words << np.uint64(1)
+    before = np.concatenate([[START], words[:-1]])[:len(words)]
+    before[(np.cumsum(n) - n)[n > 0]] = START
+    return words, mix(mix(before) + words) | np.uint64(1)
+
+
+def _block(block: int, parts: list[tuple], buckets: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A row with the texts of a block, as places of pairs, and a row for each bucket."""
+    ids = pa.concat_arrays([p[0] for p in parts])
+    target, n, words = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3))
+    words, pairs = _keys(n, words)
+    pair_keys, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
+    word_keys, word = np.unique(np.append(words, START), return_inverse=True)
+    inside = np.repeat(target, n)
+    # The start of a text counts once for each text with words.
+    started = [(n > 0).sum(), (target & (n > 0)).sum()]
+    counts = []
+    for chosen, starts in zip((slice(None), inside), started):
+        of_words = np.bincount(word[:-1][chosen], minlength=len(word_keys))
+        of_words[word[-1]] += starts
+        counts.append(np.concatenate([of_words, np.bincount(pair[chosen], minlength=len(pair_keys))]))
+    keys = np.concatenate([word_keys, pair_keys])
+    order = np.argsort(keys)
+    place = np.empty(len(keys), np.uint32)
+    place[order] = np.arange(len(keys), dtype=np.uint32)
+    keys, counts = keys[order], np.stack(counts)[:, order].astype(np.uint32)
+    docs = pa.StructArray.from_arrays([ids, pa.array(n), pa.array(target)], ["doc_id", "n_words", "in_target"])
+    texts = {"block": block, "n_words": len(words), "n_target": int(inside.sum()),
+             "pairs": pair.astype(np.uint32).tobytes(), "pair_places": place[len(word_keys):].tobytes(),
+             "word_places": place[word[first]].tobytes()}
+    row = [pa.array([texts.get(f.name)], f.type) for f in schema]
+    row[schema.get_field_index("docs")] = pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs)
+    yield pa.RecordBatch.from_arrays(row, schema.names)
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    ends = np.searchsorted(bucket, np.arange(buckets + 1))
+    rows = [{"block": block, "bucket": b, "keys": keys[i:j].tobytes(), "counts": counts[:, i:j].tobytes()}
+            for b, (i, j) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if i < j]
+    yield pa.RecordBatch.from_arrays([pa.array([r.get(f.name) for r in rows], f.type) for f in schema], schema.names)
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    number = TaskContext.get().partitionId() << 32
+    parts, size, schema = [], 0, None
     for batch in batches:
+        docs = pa.struct([("doc_id", batch.schema.field("doc_id").type), ("n_words", pa.int64()),
+                          ("in_target", pa.bool_())])
+        schema = pa.schema([("block", pa.int64()), ("n_words", pa.int64()), ("n_target", pa.int64()),
+                            ("docs", pa.list_(docs)), ("pairs", pa.binary()), ("pair_places", pa.binary()),
+                            ("word_places", pa.binary()), ("bucket", pa.int32()), ("keys", pa.binary()),
+                            ("counts", pa.binary())])
         for part in text_slices(batch, "text"):
-            _, _, word, pair = slots(part.column("text"))
-            counts += np.bincount(word, minlength=SLOTS) + np.bincount(pair, minlength=SLOTS)
-    used = np.flatnonzero(counts)
-    for first in range(0, len(used), 100_000):
-        slot = used[first:first + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(slot.astype(np.int32)), pa.array(counts[slot])], ["slot", "n"])
-
+            n, words = word_hashes(part.column("text"))
+            target = part.column("in_target").to_numpy(zero_copy_only=False).astype(bool)
+            parts.append((part.column("doc_id"), target, n, words))
+            size += len(n) + len(words)
+            if size >= BLOCK:
+                yield from _block(number, parts, buckets, schema)
+                parts, size, number = [], 0, number + 1
+    if parts:
+        yield from _block(number, parts, buckets, schema)
 
-def count_slots(texts: DataFrame) -> np.ndarray:
-    """How often each slot occurs in the column ``text``; at most ``SLOTS`` rows are gathered."""
-    found = texts.mapInArrow(_count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SLOTS)
-    counts[found.column("slot").to_numpy()] = found.column("n").to_numpy()
-    return counts
 
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """For each block, the sums over all blocks of the counts that it sent to a bucket.
 
-def _own(text: np.ndarray, slot: np.ndarray) -> np.ndarray:
-    """How often each word's slot occurs in its own text."""
-    _, place, times = np.unique(text * SLOTS + slot, return_inverse=True, return_counts=True)
-    return times[place]
+    ``new_words`` add up to the number of distinct words.
+    """
+    sent = [np.frombuffer(k, np.uint64) for k in bucket.column("keys").to_pylist()]
+    counts = np.concatenate([np.frombuffer(c, np.uint32).reshape(2, -1) for c in bucket.column("counts").to_pylist()], 1)
+    keys, place = np.unique(np.concatenate(sent), return_inverse=True)
+    sums = np.stack([np.bincount(place, c, len(keys)) for c in counts]).astype(np.int64)
+    ends = np.cumsum([len(k) for k in sent])
+    new_words = np.zeros(len(sent), np.int64)
+    new_words[0] = ((keys & np.uint64(1) == 0) & (keys != START)).sum()
+    return pa.table({"block": bucket.column("block"), "bucket": bucket.column("bucket"),
+                     "sums": pa.array([sums[:, p].tobytes() for p in np.split(place, ends[:-1])], pa.binary()),
+                     "new_words": new_words})
 
 
-def _losses(counts: np.ndarray, own: list, places: list[np.ndarray], scale: float) -> np.ndarray:
-    """Each word's loss in bits, given the word before it."""
-    before, word, pair = ((counts[p] - o) * scale for p, o in zip(places, own))
-    total = counts[:VOCABULARY].sum() * scale
-    alone = (word + 1) / (total + VOCABULARY)
-    return -np.log2((pair + PRIOR * alone) / (np.maximum(before, pair) + PRIOR))
+def _own(text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """How often each word's or pair's place occurs in its own text."""
+    _, which, times = np.unique(text << 32 | place, return_inverse=True, return_counts=True)
+    return times[which]
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Mean losses of each text, by the target model with and without the text itself."""
-    target, background = model.value
-    scale = target[:VOCABULARY].sum() / max(1.0, background[:VOCABULARY].sum())
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            n, *places = slots(part.column("text"))
-            text = np.repeat(np.arange(len(n)), n)
-            own = [_own(text, p) for p in places]
-            losses = (_losses(target, [0, 0, 0], places, 1.0), _losses(target, own, places, 1.0),
-                      _losses(background, own, places, scale))
-            means = [pa.array(np.bincount(text, x, len(n)) / np.maximum(n, 1), mask=n == 0) for x in losses]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n), *means],
-                                             ["doc_id", "n_words", "with_own", "without_own", "background_loss"])
+def _losses(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
+    """Each word's loss in bits, given the word before it."""
+    alone = (word + 1) / (total + vocabulary)
+    return -np.log2((pair + PRIOR * alone) / (before + PRIOR))
+
+
+def _score(texts: pa.Table, sums: pa.Table, n_words: int, n_target: int, vocabulary: int) -> pa.Table:
+    """Mean losses of each text of a block."""
+    docs = texts.column("docs").combine_chunks().flatten()
+    ids, n, inside = docs.field("doc_id"), docs.field("n_words").to_numpy(), docs.field("in_target")
+    pairs, pair_places, word_places = (np.frombuffer(texts.column(c)[0].as_py(), np.uint32).astype(np.int64)
+                                       for c in ("pairs", "pair_places", "word_places"))
+    text = np.repeat(np.arange(len(n)), n)
+    firsts = (np.cumsum(n) - n)[n > 0]
+    every, target = np.concatenate([np.frombuffer(s, np.int64).reshape(2, -1) for s in
+                                    sums.sort_by("bucket").column("sums").to_pylist()], 1)
+    pair, word = pair_places[pairs], word_places[pairs]
+    # The start has the lowest key of all, so its place is the first.
+    before = np.roll(word, 1)
+    before[firsts] = 0
+    own_pair, own_word = _own(text, pair), _own(text, word)
+    own_before = np.roll(own_word, 1)
+    own_before[firsts] = 1
+    known = np.repeat(inside.to_numpy(zero_copy_only=False), n)
+    scale = n_target / max(1, n_words)
+    places = list(zip((pair, before, word), (own_pair, own_before, own_word)))
+    losses = (_losses(*(target[p] - own * known for p, own in places), n_target, vocabulary),
+              _losses(*((every[p] - own) * scale for p, own in places), n_target, vocabulary))
+    means = [pa.array(np.bincount(text, x, len(n)) / np.maximum(n, 1), mask=n == 0) for x in losses]
+    return pa.table([ids, pa.array(n), *means], ["doc_id", "n_words", "target_loss", "background_loss"])
 
 
 def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -105,17 +169,26 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     """
     rows = key_and_text(docs, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
-    ids = target.select(F.col(target.columns[0]).alias("doc_id")).distinct()
+    size = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
+    ids = target.select(F.col(target.columns[0]).alias("doc_id")).distinct().withColumn("in_target", F.lit(True))
     # Whole texts meet the target's ids by a merge join at any size.
-    model = np.stack([count_slots(rows.join(ids.hint("merge"), "doc_id", "left_semi").select("text")),
-                      count_slots(rows.select("text"))])
-    found = rows.mapInArrow(partial(_score, model=docs.sparkSession.sparkContext.broadcast(model)), (
-        f"doc_id {kind}, n_words bigint, with_own double, without_own double, background_loss double"))
-    # In a target document, its own words are taken out of the target model.
-    loss = F.when(F.col("in_target"), F.col("without_own")).otherwise(F.col("with_own"))
-    return (found.join(ids.withColumn("in_target", F.lit(True)), "doc_id", "left")
-            .select("doc_id", "n_words", loss.alias("target_loss"), "background_loss",
-                    (loss - F.col("background_loss")).alias("score")))
+    marked = rows.join(ids.hint("merge"), "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
+    blocks = stage(marked.mapInArrow(partial(_blocks, buckets=max(LEAST_BUCKETS, size // BUCKET_BYTES)), (
+        f"block bigint, n_words bigint, n_target bigint, docs array<struct<doc_id: {kind}, n_words: bigint, "
+        "in_target: boolean>>, pairs binary, pair_places binary, word_places binary, bucket int, keys binary, "
+        "counts binary")), "blocks")
+    sums = stage(blocks.where("bucket is not null").select("block", "bucket", "keys", "counts").groupBy("bucket")
+                 .applyInArrow(_add_up, "block bigint, bucket int, sums binary, new_words bigint"), "sums")
+    n_words, n_target = blocks.agg(F.sum("n_words"), F.sum("n_target")).first()
+    score = partial(_score, n_words=n_words or 0, n_target=n_target or 0,
+                    vocabulary=sums.agg(F.sum("new_words")).first()[0] or 0)
+    texts = blocks.where("bucket is null").select("block", "docs", "pairs", "pair_places", "word_places")
+    # Spark tells by a function's own parameters whether it wants the key.
+    found = texts.groupBy("block").cogroup(sums.select("block", "bucket", "sums").groupBy("block")).applyInArrow(
+        lambda left, right: score(left, right),
+        f"doc_id {kind}, n_words bigint, target_loss double, background_loss double")
+    return found.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
+from math import log2
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,34 @@ def test_scores_of_odd_rows(odd_documents, no_documents):
     assert score_documents(no_documents, target).count() == 0
 
 
+def test_scores_follow_from_exact_counts(spark):
+    # Made-up texts of common and rare words, some of them in the target.
+    pick = random.Random(8)
+    texts = {i: [f"w{int(pick.paretovariate(0.4)) % 10 ** 6}" for _ in range(pick.randint(1, 300))] for i in range(60)}
+    good = {i for i in texts if i % 3 == 0}
+    counts = {}
+    for name, chosen in (("target", good), ("all", set(texts))):
+        words = Counter(w for i in chosen for w in ["", *texts[i]])
+        counts[name] = words, Counter(p for i in chosen for p in zip(["", *texts[i]], texts[i]))
+    vocabulary = len({w for t in texts.values() for w in t})
+    n_target, n_all = (sum(len(texts[i]) for i in chosen) for chosen in (good, texts))
+
+    def loss(i, name, without_own, scale):
+        words, pairs = counts[name]
+        own_words, own_pairs = Counter(["", *texts[i]]), Counter(zip(["", *texts[i]], texts[i]))
+        total = 0.0
+        for a, b in zip(["", *texts[i]], texts[i]):
+            pair, before, word = ((n - own * without_own) * scale for n, own in (
+                (pairs[a, b], own_pairs[a, b]), (words[a], own_words[a]), (words[b], own_words[b])))
+            total -= log2((pair + 20 * (word + 1) / (n_target + vocabulary)) / (before + 20))
+        return total / len(texts[i])
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
+    found = score_documents(docs.repartition(5), docs.where("doc_id % 3 = 0").select("doc_id")).collect()
+    assert {r["doc_id"]: (r["target_loss"], r["background_loss"]) for r in found} == {
+        i: pytest.approx((loss(i, "target", i in good, 1), loss(i, "all", True, n_target / n_all))) for i in texts}
+
+
 def test_pipeline_keeps_clean_documents_and_one_of_each_group(spark, tmp_path):
     pick = random.Random(7)
     # Made up: four different texts, an exact copy with other spaces, a near copy, and junk.
