@@ -187,8 +187,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """The licence statements of every row of ``docs``, from its whole text.
 
     Returns ``doc_id``; ``license``, the one covered best (then the first in the text, the
-    shortest, and the one with most words found), or null; and ``statements``, all of them with ``coverage``, ``first_word`` and
-    ``n_words``. Null and empty texts have none. Other columns are ignored.
+    shortest, and the one with most words found), or null; and ``statements``, all of them
+    with ``coverage``, ``first_word`` and ``n_words``. Null and empty texts have none. Other
+    columns are ignored.
     """
     rows = key_and_text(docs, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()

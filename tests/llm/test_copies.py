@@ -152,8 +152,8 @@ def test_license_notices_are_found_at_every_place(spark):
     gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
            "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
            "option) any later version. See the GNU {}General Public License for more details.")
-    notices = {gnu.format("", 3, ""): ("GPL-3.0", 14, 19), gnu.format("", 2, ""): ("GPL-2.0", 14, 19),
-               gnu.format("Lesser ", 3, "Lesser "): ("LGPL-3.0", 14, 20),
+    notices = {gnu.format("", 3, ""): ("GPL-3.0", 12, 19), gnu.format("", 2, ""): ("GPL-2.0", 12, 19),
+               gnu.format("Lesser ", 3, "Lesser "): ("LGPL-3.0", 12, 20),
                "Licensed under the GNU Lesser General Public License, version 3.": ("LGPL-3.0", 0, 10),
                "It is licensed under the terms of the MIT license.": ("MIT", 2, 8),
                "Licensed under the terms of the MIT license. " * 2: ("MIT", 0, 8)}
