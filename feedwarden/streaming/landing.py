@@ -7,8 +7,8 @@ Three streaming jobs, each checkpointed so it can stop and restart at any point:
   files with the same ``Run`` as the batch jobs. It writes one report row per upload.
 * ``feed_day_totals`` is a stateful streaming aggregation over those reports: running
   per-feed, per-day totals of files, rows, valid rows and rejects.
-* ``dedupe_request_stream`` drops repeated trigger messages with a watermark on the
-  request time, so its state stays bounded while every request is emitted once.
+* ``dedupe_request_stream`` drops repeated trigger messages by comparing each micro-batch
+  with the requests written before, so every request is emitted once, however late it is.
 
 Exactly-once comes from Spark's offset and commit logs plus idempotent batch output:
 a micro-batch that is replayed after a failure reads the same notices, publishes the
@@ -196,25 +196,40 @@ def latest_totals(spark: SparkSession, snapshots: str) -> DataFrame:
 
 
 def dedupe_request_stream(spark: SparkSession, requests: DataFrame, output: str,
-                          checkpoint: str, late_by: str = "1 hour",
-                          available_now: bool = True) -> StreamingQuery:
-    """Emit each run request once from a trigger-log stream, into a Parquet sink.
-
-    Copies of a message are identical, so the request time is part of the key: the
-    watermark on it lets Spark evict keys whose copies can no longer arrive, and a copy
-    that arrives after its key was evicted is older than the watermark and dropped.
-    The file sink's commit log makes the output exactly-once across restarts.
+                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Emit each run request once from a trigger-log stream, as one ``batch=N`` folder of
+    ``output`` per micro-batch. A new stream needs a new ``output``.
+
+    Copies of a message are identical, so the request time is part of the key. A batch is
+    compared with what was written for its own span of request times: for messages in
+    order that is the latest output, and a late one only makes its batch read further back.
     """
-    first = (requests.withWatermark("requested_at", late_by)
-             .dropDuplicates(["request_id", "requested_at"]))
-    writer = (first.select("request_id", "requested_at", "file_path", "requested_by")
-              .writeStream.format("parquet").option("path", output)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    key = ["request_id", "requested_at"]
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*key, "file_path", "requested_by").dropDuplicates(key)
+        if any(n.startswith("batch=") for n in files.list_names(spark, output)):
+            at = F.col("requested_at")
+            low, high = new.agg(F.min(at), F.max(at)).first()
+            span = at.isNull() if low is None else at.isNull() | at.between(low, high)
+            known = spark.read.schema(REQUEST_SCHEMA).parquet(output).where(span).select(
+                *(F.col(c).alias(f"known_{c}") for c in key))
+            same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in key]
+            new = new.join(known, same, "left_anti")
+        _publish_once(spark, output, f"batch={batch_id}", new)
+
+    files.make_folder(spark, output)
+    writer = requests.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
 
 
+def read_requests(spark: SparkSession, output: str) -> DataFrame:
+    """Every request that ``dedupe_request_stream`` has emitted to ``output``."""
+    return spark.read.schema(REQUEST_SCHEMA).parquet(output).drop("batch")
+
+
 def request_log(spark: SparkSession, folder: str, files_per_batch: int | None = None
                 ) -> DataFrame:
     """Trigger-log messages read as a stream of Parquet files dropped into ``folder``."""

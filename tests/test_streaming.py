@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from feedwarden.streaming import landing as S
 
 from conftest import zone_rows
@@ -22,6 +24,17 @@ def test_request_stream_emits_each_request_once_across_restarts(spark, tmp_path)
     assert got == [10, 11, 12, 13, 14]
 
 
+def test_requests_that_arrive_late_are_emitted_once(spark, tmp_path):
+    # Made-up requests: the second and third waves hold one from days before the first.
+    log, out, ckpt = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    new, late, undated = ((i, at, f"{i}.csv", "x") for i, at in (
+        (1, datetime(2024, 1, 9)), (2, datetime(2024, 1, 2)), (3, None)))
+    for i, wave in enumerate([[new], [new, late, undated], [late, undated, new]]):
+        spark.createDataFrame(wave, S.REQUEST_SCHEMA).coalesce(1).write.parquet(f"{log}/wave={i}")
+        S.dedupe_request_stream(spark, S.request_log(spark, f"{log}/*", files_per_batch=1), out, ckpt).awaitTermination()
+    assert sorted(tuple(r) for r in S.read_requests(spark, out).collect()) == [new, late, undated]
+
+
 def test_landing_stream_matches_batch_verdicts(spark, zone, tmp_path):
     notices = str(tmp_path / "notices")
     reports, ckpt = str(tmp_path / "reports"), str(tmp_path / "ckpt")
