@@ -33,14 +33,17 @@ def format_examples(turns: DataFrame, conv_col: str = "conv_id", turn_col: str =
 
     Turns that follow the last reply are kept in one more example without a trainable
     part. A null role or text is empty. Turns with the same number are ordered by role and
-    text, repeated rows are turns of their own, and rows without a conversation id form
-    one conversation. Other columns are ignored. A conversation must fit in memory, as its
-    last example holds all of it.
+    text, and repeated rows are turns of their own. Nothing tells which rows without a
+    conversation id belong together, so each is a conversation of its own. Other columns
+    are ignored. A conversation must fit in memory, as its last example holds all of it.
     """
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (role_col, text_col))
-    ordered = F.sort_array(F.collect_list(F.struct(
-        F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text"))))
-    whole = turns.groupBy(F.col(conv_col).alias("conv_id")).agg(ordered.alias("said")).select(
+    rows = turns.select(F.col(conv_col).alias("conv_id"), F.struct(
+        F.col(turn_col).alias("turn"), role.alias("role"), text.alias("text")).alias("turn"))
+    grouped = (rows.where("conv_id is not null").groupBy("conv_id")
+               .agg(F.sort_array(F.collect_list("turn")).alias("said")))
+    alone = rows.where("conv_id is null").select("conv_id", F.array("turn").alias("said"))
+    whole = grouped.unionByName(alone).select(
         "conv_id", F.transform("said", lambda t: F.struct(
             (t["role"] == REPLIES).alias("reply"),
             F.concat(F.lit(OPEN + ROLE), escape(t["role"]), F.lit(TEXT)).alias("head"),
@@ -70,17 +73,22 @@ def written_conversations(turns: DataFrame) -> DataFrame:
     """Format all conversations, write the examples, and describe what is read back.
 
     Per conversation: ``n_turns`` and ``turns_sha256`` of its turns, ``loss_chars`` and
-    ``loss_sha256`` of all trainable text, and ``formatted_chars`` of all examples.
+    ``loss_sha256`` of all trainable text, and ``formatted_chars`` of all examples. Each
+    turn without a conversation id has a row of its own.
     """
     examples = stage(format_examples(turns), "chat-examples")
     trained = F.col("text").substr(F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
     loss = F.array_join(F.transform(F.sort_array("losses"), lambda x: x["loss"]), "")
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return (examples.groupBy("conv_id").agg(
-        F.max_by("text", "example").alias("text"),
-        F.collect_list(F.struct("example", unescape(trained).alias("loss"))).alias("losses"),
-        F.sum(F.char_length("text")).alias("formatted_chars"))
-        .withColumn("turns", read_turns(F.col("text"))).withColumn("loss", loss)
-        .select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
-                F.char_length("loss").cast("bigint").alias("loss_chars"),
-                F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars"))
+    part = F.struct("example", unescape(trained).alias("loss"))
+    size = F.char_length("text").cast("bigint")
+    grouped = examples.where("conv_id is not null").groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("text"), F.collect_list(part).alias("losses"),
+        F.sum(size).alias("formatted_chars"))
+    alone = examples.where("conv_id is null").select(
+        "conv_id", "text", F.array(part).alias("losses"), size.alias("formatted_chars"))
+    return (grouped.unionByName(alone)
+            .withColumn("turns", read_turns(F.col("text"))).withColumn("loss", loss)
+            .select("conv_id", F.size("turns").cast("bigint").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+                    F.char_length("loss").cast("bigint").alias("loss_chars"),
+                    F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars"))

@@ -49,6 +49,16 @@ def test_conversations_are_read_back_exactly(spark):
     assert written_conversations(turns.where("false")).count() == 0
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    # Made-up turns.
+    rows = [(None, i, "assistant", f"reply {i}") for i in range(5)] + [(1, 0, "user", "Hi"), (1, 1, "assistant", "Hello")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    found = format_examples(turns).withColumn("turns", read_turns(F.col("text"))).collect()
+    assert sorted([t["text"] for t in r["turns"]] for r in found) == [["Hi", "Hello"], *([f"reply {i}"] for i in range(5))]
+    written = written_conversations(turns).collect()
+    assert sorted((r["conv_id"] or 0, r["n_turns"], r["loss_chars"]) for r in written) == [(0, 1, 7)] * 5 + [(1, 2, 5)]
+
+
 def arc_file(version: int, fields: str, blocks: list[bytes]) -> bytes:
     about = f"{version} 0 test\nfields\n".encode()
     head = f"filedesc://test 0.0.0.0 20000101000000 text/plain {len(about)}\n".encode() + about
