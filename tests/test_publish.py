@@ -17,7 +17,7 @@ from feedwarden.sinks.writers import ERROR_COLUMN, read_rejects
 from feedwarden.sources.files import read_landed_lines
 from feedwarden.streaming import landing as S
 
-from conftest import W1
+from tiny_zone import HEADER, W1, W2
 
 
 def test_landing_zone_run_publishes_and_reconciles(spark, zone, raw_root, scratch):
@@ -42,7 +42,6 @@ def test_landing_zone_run_publishes_and_reconciles(spark, zone, raw_root, scratc
 
 
 def test_rerun_replaces_output_and_removes_stale_rejects(spark, zone, tmp_path, scratch):
-    from conftest import HEADER
     clean = f"{scratch}/clean"
     listing_bad = zone.uploads.where("upload_id = 1").select("upload_id", "file_path",
                                                              "landed_at")
@@ -73,7 +72,6 @@ def test_rerun_replaces_output_and_removes_stale_rejects(spark, zone, tmp_path,
 
 
 def test_colliding_deliveries_are_counted_but_written_nowhere(spark, zone, tmp_path, scratch):
-    from conftest import HEADER
     # Two made-up versions of one extract under names that share a clean destination.
     v1 = "src/widgets/2024/02/01/widgets_20240201.v1.csv"
     v2 = "src/widgets/2024/02/01/widgets_20240201.v2.csv"
@@ -118,7 +116,6 @@ def numbered(spark, files: dict[int, list[str]]):
 
 
 def clash_zone(spark, zone, requests=()):
-    from conftest import HEADER
     from feedwarden.sources.tables import LandingZone
     from feedwarden.streaming.landing import REQUEST_SCHEMA
     uploads = spark.createDataFrame(
@@ -128,7 +125,6 @@ def clash_zone(spark, zone, requests=()):
 
 
 def test_redelivery_without_rows_leaves_no_output(spark, zone, scratch):
-    from conftest import HEADER
     clean = f"{scratch}/clean"
     one = spark.createDataFrame([(1, W1, datetime(2024, 1, 3))], LISTING)
     for lines in ([HEADER, "1,a,1.0,", "x,b,2.0,"], [HEADER]):
@@ -139,7 +135,6 @@ def test_redelivery_without_rows_leaves_no_output(spark, zone, scratch):
 
 
 def test_bad_header_changes_nothing(spark, zone, scratch):
-    from conftest import HEADER
     clean = f"{scratch}/clean"
     one = spark.createDataFrame([(1, W1, datetime(2024, 1, 3))], LISTING)
     for lines in ([HEADER, "1,a,1.0,"], ["other,header", "1,a"]):
@@ -148,7 +143,6 @@ def test_bad_header_changes_nothing(spark, zone, scratch):
 
 
 def test_count_mismatch_always_fails_and_publishes_nothing(spark, zone, scratch, monkeypatch):
-    from conftest import HEADER
     write = Run._write
     monkeypatch.setattr(Run, "_write", lambda self, rows, *a: write(self, rows.where("cells[0] != '2'"), *a))
     one = spark.createDataFrame([(1, W1, datetime(2024, 1, 3))], LISTING)
@@ -161,7 +155,6 @@ def test_count_mismatch_always_fails_and_publishes_nothing(spark, zone, scratch,
 
 
 def test_jobs_do_not_grow_with_deliveries(spark, zone, scratch):
-    from conftest import HEADER
     tracker = spark.sparkContext.statusTracker()
     jobs_run = []
     for n in (2, 12):
@@ -183,7 +176,6 @@ def test_unknown_path_is_an_error(spark, zone, raw_root, scratch):
 
 
 def test_failure_says_which_header_was_found(spark, zone, raw_root, scratch):
-    from conftest import W2
     with pytest.raises(FeedValidationError, match=r"expected \['widget id'.*found \['widget_id'"):
         jobs.validate_file(spark, raw_root, f"{scratch}/clean", zone.contract_docs, zone.uploads, W2)
 

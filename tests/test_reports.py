@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import HEADER, W2, W4, data_dir
+from tiny_zone import HEADER, W2, W4, data_dir
 from feedwarden.operators.asof import with_latest
 from feedwarden.plans import landing, prices, records, verdicts
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from feedwarden.streaming import landing as S
 
-from conftest import zone_rows
+from tiny_zone import zone_rows
 
 
 def test_request_stream_emits_each_request_once_across_restarts(spark, tmp_path):
