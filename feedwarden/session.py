@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +25,18 @@ def use_job_conf(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs never invent one."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A session on one machine may leave it unset and then gets a new temporary folder; on
+    a cluster that would not be shared, so there it is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+        root = tempfile.mkdtemp(prefix="feedwarden-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -7,6 +7,8 @@ Spark can write to. They touch metadata only; data never passes through the driv
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    p, fs = _fs(spark, path)
+    return datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, UTC)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     p, fs = _fs(spark, src)
     q, _ = _fs(spark, dst)
