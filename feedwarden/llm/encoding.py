@@ -111,14 +111,18 @@ def _byte_characters() -> dict[int, str]:
 
 
 @lru_cache(maxsize=4)
-def word_encoder(vocabulary: bytes) -> SegmentEncoder:
+def word_encoder(vocabulary: bytes, special_tokens: bool = False) -> SegmentEncoder:
     """An encoder for a byte-level vocabulary of the ``tokenizers`` library.
 
-    Strings of special tokens that occur in a text are ordinary text. Single words go
+    Where a text has the string of a special token, ``special_tokens`` says whether it
+    becomes that token, as the library does by itself, or is ordinary text. Single words go
     straight to the merge model, everything else through the whole tokenizer.
     """
     tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
+    added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+    # Texts that may hold a special token are encoded whole.
+    unsafe = "|".join([WORD_UNSAFE, *(f"(?i:{t})" for t in added)]) if special_tokens else WORD_UNSAFE
     merge, characters = tokenizer.model.tokenize, _byte_characters() | {ord("\n"): "\n"}
     lower_case = "Lowercase" in str(tokenizer.normalizer)
     drops_space = tokenizer.encode(" a").ids == tokenizer.encode("a").ids
@@ -137,7 +141,7 @@ def word_encoder(vocabulary: bytes) -> SegmentEncoder:
         for word in single:
             yield [t.id for t in merge(next(words))] if word else next(others)
 
-    return SegmentEncoder(encode, WORD_CUTS, WORD_UNSAFE, lower_case)
+    return SegmentEncoder(encode, WORD_CUTS, unsafe, lower_case)
 
 
 def broadcast_file(df: DataFrame, path: str) -> Broadcast:
@@ -152,9 +156,9 @@ def with_end(lengths: np.ndarray, ids: np.ndarray, end_id: int) -> tuple[np.ndar
 
 
 def encoded_slices(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, text_col: str,
-                   end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+                   end_id: int, special_tokens: bool = False) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of the batches with their texts' token counts and ids, end id included."""
-    encoder = word_encoder(vocabulary.value)
+    encoder = word_encoder(vocabulary.value, special_tokens)
     for batch in batches:
         for part in text_slices(batch, text_col):
             texts = part.column(text_col).fill_null("")
