@@ -24,6 +24,7 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from feedwarden.operators.validation import Validation, padded
 from feedwarden.session import checkpoint_root, use_job_conf
 from feedwarden.sinks import files
 from feedwarden.sinks.writers import CSV_OPTIONS, ERROR_COLUMN
+from feedwarden.sources.files import decoded_file_path, escape_glob, list_files, relative_paths
 from feedwarden.sources.tables import LandingZone
 
 # Folders moved and feeds written at the same time.
@@ -101,7 +103,7 @@ class Destinations:
             files.move(self.spark, f"{self.root}/{path}", f"{self.replaced}/{path}")
 
     def put(self, source: str | None, path: str) -> None:
-        """Let the written folder ``source`` stand at ``path``, or nothing."""
+        """Let the written file or folder ``source`` stand at ``path``, or nothing."""
         self.withdraw(path)
         if source:
             files.move(self.spark, source, f"{self.root}/{path}")
@@ -114,19 +116,23 @@ class Run:
     per path (the version to process); ``lines`` are their numbered physical lines.
     ``claims`` lists all uploads whose destinations count as taken, by default those of
     the run. ``targets`` (``upload_id``, ``writes_clean``, ``writes_rejects``) says instead
-    which outputs each delivery replaces.
+    which outputs each delivery replaces. With ``single_files``, each output is one plain
+    file instead of a folder of parts; one task writes it, as its format demands. With
+    ``match_by_name``, columns in another order or spelling than the contract's are accepted.
     """
 
     def __init__(self, spark: SparkSession, contract_docs: DataFrame, listing: DataFrame,
                  lines: DataFrame, clean_root: str, contracts: dict[str, Contract] | None = None,
-                 claims: DataFrame | None = None, targets: DataFrame | None = None):
+                 claims: DataFrame | None = None, targets: DataFrame | None = None,
+                 single_files: bool = False, match_by_name: bool = False):
         use_job_conf(spark)
         self.spark = spark
         self.contracts = load_contracts(contract_docs) if contracts is None else contracts
         self.zone = LandingZone(contract_docs, listing, lines, None)
-        self.validation = Validation(self.zone, self.contracts)
+        self.validation = Validation(self.zone, self.contracts, match_by_name)
         self.claims = listing if claims is None else claims
         self.targets = targets
+        self.single_files = single_files
         self.destinations = Destinations(spark, clean_root)
         self.folder = f"{checkpoint_root(spark)}/validation-run-{uuid.uuid4().hex[:12]}"
 
@@ -160,8 +166,9 @@ class Run:
         mine = rows.where((F.col("feed") == feed) & F.col(f"writes_{kind}") &
                           (F.col("errors") == "" if clean else F.col("errors") != ""))
         columns = typed_columns(contract, cells) if clean else reject_columns(contract, cells)
-        writer = (mine.select(*columns, F.col("upload_id").alias(key))
-                  .hint("rebalance", F.col(key)).write.partitionBy(key))
+        sent = mine.select(*columns, F.col("upload_id").alias(key))
+        sent = sent.repartition(F.col(key)) if self.single_files else sent.hint("rebalance", F.col(key))
+        writer = sent.write.partitionBy(key)
         if clean:
             writer.parquet(folder)
             found = self.spark.read.schema(f"{contract.typed_ddl()}, `{key}` bigint").parquet(folder)
@@ -170,21 +177,23 @@ class Run:
             found = self.spark.read.options(**CSV_OPTIONS).schema(
                 f"{contract.string_ddl()}, `{ERROR_COLUMN}` string, `{key}` bigint").csv(folder)
         return found.groupBy(F.col(key).alias("upload_id")).agg(
-            F.count("*").alias("n")).withColumn("kind", F.lit(kind))
+            F.count("*").alias("n"), F.min("_metadata.file_name").alias("file")).withColumn("kind", F.lit(kind))
 
     def _reconcile(self, report: DataFrame, found: list[DataFrame]) -> DataFrame:
-        counts = self.spark.createDataFrame([], "upload_id bigint, n bigint, kind string")
+        counts = self.spark.createDataFrame([], "upload_id bigint, n bigint, file string, kind string")
         for df in found:
             counts = counts.unionByName(df)
-        counts = counts.groupBy("upload_id").pivot("kind", ["clean", "rejects"]).agg(F.sum("n"))
+        counts = counts.groupBy("upload_id").pivot("kind", ["clean", "rejects"]).agg(
+            F.sum("n").alias("n"), F.min("file").alias("file"))
         sent = report.join(counts, "upload_id", "left")
-        back = {k: F.coalesce(k, F.lit(0)).cast("bigint") for k in ("clean", "rejects")}
+        back = {k: F.coalesce(f"{k}_n", F.lit(0)).cast("bigint") for k in ("clean", "rejects")}
         expected = {"clean": F.when(F.col("writes_clean"), F.col("valid_rows")).otherwise(0),
                     "rejects": F.when(F.col("writes_rejects"), F.col("rejected_rows")).otherwise(0)}
         return self._kept(sent.where("published").select(
             "upload_id", expected["clean"].cast("bigint").alias("expected_valid"), back["clean"].alias("published_valid"),
             expected["rejects"].cast("bigint").alias("expected_rejected"), back["rejects"].alias("published_rejected"),
-            ((expected["clean"] == back["clean"]) & (expected["rejects"] == back["rejects"])).alias("ok")),
+            ((expected["clean"] == back["clean"]) & (expected["rejects"] == back["rejects"])).alias("ok"),
+            "clean_file", "rejects_file"),
             "reconciliation")
 
     def _move(self, deliveries: Iterator[Row], folders: dict[tuple[str, str], str]) -> None:
@@ -193,12 +202,15 @@ class Run:
             key = delivery_column(self.contracts[r["feed"]])
             for kind, path, n in (("clean", "clean_dest", "valid_rows"), ("rejects", "reject_dest", "rejected_rows")):
                 if r[f"writes_{kind}"]:
-                    folder = f"{folders[r['feed'], kind]}/{key}={r['upload_id']}"
-                    self.destinations.put(folder if r[n] else None, r[path])
+                    written = f"{folders[r['feed'], kind]}/{key}={r['upload_id']}"
+                    if self.single_files:
+                        written += f"/{r[f'{kind}_file']}"
+                    self.destinations.put(written if r[n] else None, r[path])
 
         with ThreadPoolExecutor(THREADS) as pool:
-            for _ in pool.map(one, deliveries):
-                pass
+            # A few at a time, so that the driver never holds all deliveries.
+            while some := list(islice(deliveries, 100 * THREADS)):
+                list(pool.map(one, some))
 
     def run(self) -> RunResult:
         plan = self._plan()
@@ -217,7 +229,8 @@ class Run:
             if bad := reconciliation.where("not ok").count():
                 raise ReconcileError(f"{bad} deliveries read back other row counts than were sent; "
                                      "nothing was published", reconciliation)
-            self._move(report.where("published").toLocalIterator(), folders)
+            written = reconciliation.select("upload_id", "clean_file", "rejects_file")
+            self._move(report.where("published").join(written, "upload_id").toLocalIterator(), folders)
         finally:
             rows.unpersist()
             if files.exists(self.spark, self.destinations.incoming):
@@ -227,7 +240,7 @@ class Run:
             F.col("header_cells").alias("actual_header"))
         columns = ["upload_id", "file_path", "verdict", "data_rows", "valid_rows", "rejected_rows",
                    "published", "clean_path", "reject_path"]
-        return RunResult(report.select(columns), reconciliation, headers)
+        return RunResult(report.select(columns), reconciliation.drop("clean_file", "rejects_file"), headers)
 
     def _report(self, plan: DataFrame, rows: DataFrame) -> DataFrame:
         counts = rows.groupBy("upload_id").agg(
@@ -258,3 +271,29 @@ def check_verdicts(result: RunResult) -> RunResult:
             lines.append(f"{r['file_path']}: {why}")
         raise FeedValidationError("\n".join(lines), result.report)
     return result
+
+
+def published_files(spark: SparkSession, clean_root: str, contract_docs: DataFrame, report: DataFrame) -> DataFrame:
+    """What stands under a clean root after a run that published single files.
+
+    One row per file: its ``path`` below the root, whether it is ``clean`` or ``reject``, the
+    ``upload_id`` it came from by the run's ``report``, and the ``rows`` that it holds.
+    """
+    rows = spark.createDataFrame([], "path string, rows bigint")
+    path = relative_paths(spark, clean_root, decoded_file_path()).alias("path")
+    reader = spark.read.option("recursiveFileLookup", "true")
+    for feed, contract in load_contracts(contract_docs).items():
+        folders = f"{escape_glob(clean_root.rstrip('/'))}/*/{escape_glob(feed)}"
+        if not files.matches(spark, folders):
+            continue
+        # Only the folder says whether a file holds rejects, as their names are the deliverer's.
+        rejected = path.rlike("/bad/[^/]*$")
+        clean = reader.schema(contract.typed_ddl()).option("pathGlobFilter", "*.parquet").parquet(folders)
+        bad = reader.options(**CSV_OPTIONS).schema(contract.string_ddl()).option("pathGlobFilter", "*.bad").csv(folders)
+        for found in (clean.where(~rejected), bad.where(rejected)):
+            rows = rows.unionByName(found.groupBy(path).agg(F.count("*").alias("rows")))
+    origin = report.select(F.inline(F.array(
+        F.struct(F.col("clean_path").alias("path"), F.lit("clean").alias("kind"), "upload_id"),
+        F.struct(F.col("reject_path").alias("path"), F.lit("reject").alias("kind"), "upload_id")))).where("path is not null")
+    return (list_files(spark, clean_root).select(F.col("file_path").alias("path"))
+            .join(origin, "path", "left").join(rows, "path", "left").select("path", "kind", "upload_id", "rows"))

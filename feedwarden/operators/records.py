@@ -8,54 +8,38 @@ holding a large share of all lines never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cells import clean_line, is_blank, split_cells
-from feedwarden.operators.joins import bounded
+from feedwarden.session import stage
 
 
-def records(upload_lines: DataFrame) -> DataFrame:
-    """upload_id, line_no, line (as stored) and cells of every non-blank line."""
+def record_texts(upload_lines: DataFrame) -> DataFrame:
+    """upload_id, line_no, line (as stored) and its text of every non-blank line."""
     text = clean_line(F.col("line"), F.col("line_no"))
-    return (upload_lines.select("upload_id", "line_no", "line", text.alias("text"))
-            .where(~is_blank(F.col("text")))
-            .select("upload_id", "line_no", "line", split_cells(F.col("text")).alias("cells")))
+    return upload_lines.select("upload_id", "line_no", "line", text.alias("text")).where(~is_blank(F.col("text")))
 
 
-def first_records(recs: DataFrame, max_uploads: int | None = None) -> DataFrame:
-    """Per upload with any record: header line number, header cells and record count.
-
-    The grouping keeps only numbers, so it is a hash aggregation that combines map-side
-    (a ``min_by`` over the cells would sort every record); the header records are then
-    picked out with a join on the per-file table. ``max_uploads``, a proven bound on
-    the files, lets that table be broadcast; without one, adaptive execution decides.
-    """
-    g = recs.groupBy("upload_id").agg(F.min("line_no").alias("line_no"),
-                                      F.count("*").alias("n_records"))
-    g = bounded(g, max_uploads) if max_uploads is not None else g
-    first = recs.join(g, ["upload_id", "line_no"])
-    return first.select("upload_id", F.col("line_no").alias("header_line"),
-                        F.col("cells").alias("header_cells"), "n_records")
+def records(upload_lines: DataFrame) -> DataFrame:
+    """upload_id, line_no, line (as stored) and cells of every non-blank line."""
+    return record_texts(upload_lines).select(
+        "upload_id", "line_no", "line", split_cells(F.col("text")).alias("cells"))
 
 
-def headers(upload_lines: DataFrame, max_uploads: int) -> DataFrame:
-    """Like ``first_records`` but straight from the lines, for at most ``max_uploads`` files.
+def first_records(recs: DataFrame, *counts: Column) -> DataFrame:
+    """Per upload with any record: header line number, header cells and record count.
 
-    The grouping keeps only numbers (first record's line number and record count), so it
-    is a hash aggregation that combines map-side; a text-valued ``min_by`` would sort
-    every line instead. The header lines are then picked out with a join on the
-    per-file table, whose size bound decides between broadcast and shuffle, and only
-    those lines are split into cells.
+    ``recs`` have ``upload_id``, ``line_no`` and ``text``, and ``counts`` are more aggregates
+    to take of them. The grouping keeps only numbers, so it is a hash aggregation that
+    combines map-side (a ``min_by`` over text would sort every record). Its result is stored,
+    so Spark knows its size when it picks the header records by a join.
     """
-    text = clean_line(F.col("line"), F.col("line_no"))
-    kept = (upload_lines.select("upload_id", "line_no", text.alias("text"))
-            .where(~is_blank(F.col("text"))))
-    g = kept.groupBy("upload_id").agg(F.min("line_no").alias("line_no"),
-                                      F.count("*").alias("n_records"))
-    first = kept.join(bounded(g, max_uploads), ["upload_id", "line_no"])
-    return first.select("upload_id", F.col("line_no").alias("header_line"),
-                        split_cells(F.col("text")).alias("header_cells"), "n_records")
+    g = stage(recs.groupBy("upload_id").agg(
+        F.min("line_no").alias("line_no"), F.count("*").alias("n_records"), *counts), "first-records")
+    first = recs.select("upload_id", "line_no", "text").join(g, ["upload_id", "line_no"])
+    return first.withColumnRenamed("line_no", "header_line").withColumn(
+        "header_cells", split_cells(F.col("text"))).drop("text")
 
 
 def line_stats(upload_lines: DataFrame) -> DataFrame:

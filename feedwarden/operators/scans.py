@@ -19,15 +19,15 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.cells import cell_at, passes, typed_value
 from feedwarden.operators.contracts import Contract
-from feedwarden.operators.joins import bounded
-from feedwarden.operators.records import first_records, records
+from feedwarden.operators.records import first_records, record_texts, records
+from feedwarden.session import stage
 
 MODES = ("permissive", "dropmalformed", "failfast")
 
 
-def with_paths(df: DataFrame, listing: DataFrame, max_files: int) -> DataFrame:
-    """Adds each upload's ``file_path`` from a per-file listing of ``max_files`` rows."""
-    return df.join(bounded(listing.select("upload_id", "file_path"), max_files), "upload_id")
+def with_paths(df: DataFrame, listing: DataFrame) -> DataFrame:
+    """Adds each upload's ``file_path`` from a per-file listing."""
+    return df.join(stage(listing.select("upload_id", "file_path"), "paths"), "upload_id")
 
 
 def data_records(lines: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def data_records(lines: DataFrame) -> DataFrame:
     ``header_line`` is kept: a check that may raise must name it, or the optimizer
     pushes that check below the join, where it would also see the header.
     """
+    heads = stage(first_records(record_texts(lines)).select("upload_id", "header_line"), "headers")
     recs = records(lines)
-    heads = first_records(recs).select("upload_id", "header_line")
     return recs.join(heads, "upload_id").where(F.col("line_no") > F.col("header_line"))
 
 

@@ -12,17 +12,18 @@ a valid contract, and whether its header matches. Only files whose header matche
 from __future__ import annotations
 
 from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.cells import (cell_at, datetime_value, double_value, float_value,
-                                        int_value, typed_value)
+                                        int_value, split_cells, typed_value)
 from feedwarden.operators.contracts import Contract, load_contracts, valid_contract_docs
-from feedwarden.operators.joins import bounded
-from feedwarden.operators.records import headers, records
+from feedwarden.operators.records import first_records, record_texts, records
 from feedwarden.operators.uploads import (with_current, with_destinations, with_lineage,
                                           with_path_date)
+from feedwarden.session import stage
 from feedwarden.sources.tables import LandingZone
 
 VERDICTS = ["bad_path", "no_contract", "bad_header", "bad_rows", "passed"]
@@ -77,17 +78,40 @@ def padded(cells: Column, width: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.get(cells, i))
 
 
+def by_name(expected: Column, header: Column) -> Column:
+    """For each expected name, the place of the one header cell that is equal to it without
+    surrounding spaces and the case of A-Z; null when names and cells do not pair up.
+    """
+    def plain(name: Column) -> Column:
+        return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
+
+    cells = F.transform(header, lambda cell, i: F.struct(plain(cell).alias("name"), i.alias("place")))
+    places = F.transform(expected, lambda name: F.transform(
+        F.filter(cells, lambda c: c["name"] == plain(name)), lambda c: c["place"]))
+    order = F.flatten(places)
+    return F.when(F.forall(places, lambda p: F.size(p) == 1) & (F.size(F.array_distinct(order)) == F.size(expected)), order)
+
+
 class Validation:
-    """Validation of a landing zone: per-file plan, checked records and their errors."""
+    """Validation of a landing zone: per-file plan, checked records and their errors.
+
+    Tables of one row per upload are stored before lines are joined to them. So Spark knows
+    their sizes, and only sends one to every executor when it is small enough.
 
-    def __init__(self, zone: LandingZone, contracts: dict[str, Contract] | None = None):
+    With ``match_by_name``, a file whose header has all the contract's names in another order
+    or spelling is checked as well, its cells brought into the contract's order.
+    """
+
+    def __init__(self, zone: LandingZone, contracts: dict[str, Contract] | None = None,
+                 match_by_name: bool = False):
         self.zone = zone
         self.contracts = load_contracts(zone.contract_docs) if contracts is None else contracts
+        self.match_by_name = match_by_name
 
     @cached_property
-    def upload_bound(self) -> int:
-        """Proven upper bound on any per-upload table: the number of uploads."""
-        return self.zone.uploads.count()
+    def uploads(self) -> DataFrame:
+        """One row per upload: lineage, whether it is current, and destinations."""
+        return stage(with_path_date(with_destinations(with_lineage(with_current(self.zone.uploads)))), "uploads")
 
     def contract_frame(self) -> DataFrame:
         v = valid_contract_docs(self.zone.contract_docs)
@@ -97,36 +121,43 @@ class Validation:
                         F.col("datetime_spark_format").alias("check_format"))
 
     @cached_property
-    def records(self) -> DataFrame:
-        return records(self.zone.upload_lines)
+    def checks(self) -> DataFrame:
+        """What each feed's records are checked by."""
+        return stage(self.contract_frame().select("feed", "width", "check_columns", "check_format"), "checks")
 
-    @cached_property
-    def plan(self) -> DataFrame:
-        """One row per upload: lineage, current, destinations, header and its status."""
-        u = with_path_date(with_destinations(with_lineage(with_current(self.zone.uploads))))
-        u = u.join(self.contract_frame(), "feed", "left")
-        u = u.join(headers(self.zone.upload_lines, self.upload_bound), "upload_id",
-                   "left")
+    def _plan(self, headers: DataFrame) -> DataFrame:
+        u = self.uploads.join(self.contract_frame().drop("check_columns", "check_format"), "feed", "left")
+        u = u.join(headers, "upload_id", "left")
         n = F.coalesce(F.col("n_records"), F.lit(0))
         hdr = F.col("header_cells")
-        header_ok = (F.col("width").isNotNull() & (n > 0) & (F.size(hdr) == F.col("width")) &
-                     F.forall(F.sequence(F.lit(0), F.greatest(F.col("width") - 1, F.lit(0))),
-                              lambda i: F.get(hdr, i).eqNullSafe(F.get(F.col("expected"), i))))
+        header_ok = F.coalesce(
+            F.col("width").isNotNull() & (n > 0) & (F.size(hdr) == F.col("width")) &
+            F.forall(F.sequence(F.lit(0), F.greatest(F.col("width") - 1, F.lit(0))),
+                     lambda i: F.get(hdr, i).eqNullSafe(F.get(F.col("expected"), i))), F.lit(False))
+        order = by_name(F.col("expected"), hdr) if self.match_by_name else F.lit(None).cast("array<int>")
         status = (F.when(~F.col("well_formed"), "bad_path")
                   .when(F.col("width").isNull(), "no_contract")
-                  .when(~F.coalesce(header_ok, F.lit(False)), "bad_header")
+                  .when(~F.col("header_ok") & F.col("cell_order").isNull(), "bad_header")
                   .otherwise("checked"))
-        return u.withColumn("n_records", n).withColumn(
-            "header_ok", F.coalesce(header_ok, F.lit(False))).withColumn("status", status)
+        return stage(u.withColumn("n_records", n).withColumn("header_ok", header_ok)
+                     .withColumn("cell_order", F.when(~F.col("header_ok"), order)).withColumn("status", status), "plan")
+
+    @cached_property
+    def plan(self) -> DataFrame:
+        """One row per upload: lineage, current, destinations, header and its status."""
+        return self._plan(first_records(record_texts(self.zone.upload_lines)))
 
     def checked_records(self, plan: DataFrame | None = None) -> DataFrame:
         """Data records of checked uploads, with feed, width and lineage attached."""
         plan = self.plan if plan is None else plan
         p = plan.where("status = 'checked'").select(
-            "upload_id", "feed", "width", "header_line", "current", "source", "year",
-            "month", "day", "file_name", "path_date", "landed_at", "check_columns", "check_format")
-        r = self.records.join(bounded(p, self.upload_bound), "upload_id")
-        return r.where(F.col("line_no") > F.col("header_line")).drop("header_line")
+            "upload_id", "feed", "header_line", "current", "source", "year",
+            "month", "day", "file_name", "path_date", "landed_at", "cell_order")
+        r = records(self.zone.upload_lines).join(p, "upload_id").where(F.col("line_no") > F.col("header_line"))
+        if self.match_by_name:
+            r = r.withColumn("cells", F.when(F.col("cell_order").isNull(), F.col("cells")).otherwise(
+                F.transform("cell_order", lambda i: F.get(F.col("cells"), i))))
+        return r.join(self.checks, "feed").drop("header_line", "cell_order")
 
     def annotated(self, plan: DataFrame | None = None) -> DataFrame:
         """Checked records with ``n_cells`` and the ``errors`` string."""
@@ -135,28 +166,29 @@ class Validation:
             "*", F.size(cells).cast("int").alias("n_cells"),
             errors_expr(self.contracts, cells).alias("errors")).drop("check_columns", "check_format")
 
-    def row_counts(self, plan: DataFrame | None = None) -> DataFrame:
+    def verdicts(self) -> DataFrame:
+        """The plan with verdict and row counts (null counts for unchecked uploads).
+
+        A feed's contract is known before its headers are. So one pass over the lines counts
+        each upload's records and how many are valid, the header among them. A second one
+        picks the headers, and takes them out of the counts.
+        """
+        valid = errors_expr(self.contracts, split_cells(F.col("text"))) == ""
+        lines = (record_texts(self.zone.upload_lines).join(self.uploads.select("upload_id", "feed"), "upload_id")
+                 .join(self.checks, "feed", "left"))
+        heads = first_records(lines, F.count_if(valid).alias("n_valid"))
+        plan = self._plan(heads).join(self.checks.drop("width"), "feed", "left")
+        checked = F.col("status") == "checked"
+        header_valid = F.coalesce(errors_expr(self.contracts, F.col("header_cells")) == "", F.lit(False)).cast("bigint")
+        data, good = F.col("n_records") - 1, F.col("n_valid") - header_valid
+        verdict = F.when(~checked, F.col("status")).when(F.col("rejected_rows") > 0, "bad_rows").otherwise("passed")
+        return (plan.withColumn("data_rows", F.when(checked, data)).withColumn("valid_rows", F.when(checked, good))
+                .withColumn("rejected_rows", F.col("data_rows") - F.col("valid_rows"))
+                .withColumn("verdict", verdict).drop("n_valid", "check_columns", "check_format"))
+
+    def row_counts(self) -> DataFrame:
         """Per checked upload: data, valid and rejected rows (zeros for header-only)."""
-        plan = self.plan if plan is None else plan
-        counts = self.annotated(plan).groupBy("upload_id").agg(
-            F.count("*").alias("data_rows"),
-            F.count_if(F.col("errors") == "").alias("valid_rows"))
-        checked = plan.where("status = 'checked'").select("upload_id")
-        out = checked.join(counts, "upload_id", "left")
-        return out.select(
-            "upload_id",
-            F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
-            F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
-            (F.coalesce("data_rows", F.lit(0)) - F.coalesce("valid_rows", F.lit(0)))
-            .cast("bigint").alias("rejected_rows"))
-
-    def verdicts(self, plan: DataFrame | None = None) -> DataFrame:
-        """The plan with verdict and row counts (null counts for unchecked uploads)."""
-        plan = self.plan if plan is None else plan
-        v = plan.join(self.row_counts(plan), "upload_id", "left")
-        verdict = (F.when(F.col("status") != "checked", F.col("status"))
-                   .when(F.col("rejected_rows") > 0, "bad_rows").otherwise("passed"))
-        return v.withColumn("verdict", verdict)
+        return self.verdicts().where("status = 'checked'").select("upload_id", "data_rows", "valid_rows", "rejected_rows")
 
     # ------------------------------------------------------------ long form
 

@@ -16,8 +16,9 @@ from feedwarden.operators.publish import reject_columns, typed_columns
 from feedwarden.operators.validation import Validation, padded
 from feedwarden.plans.records import csv_encode_cells
 from feedwarden.plans.jobs import current_uploads
-from feedwarden.sinks import writers
-from feedwarden.sources.files import read_landed_lines
+from feedwarden.session import fresh_folder
+from feedwarden.sinks import files, writers
+from feedwarden.sources.files import list_files, read_landed_lines
 from feedwarden.sources.tables import LandingZone
 
 # The eight-column sample feed of the parse-mode report: two text, two integer,
@@ -39,26 +40,25 @@ def sample_contract() -> Contract:
 
 
 def feed_lines(spark: SparkSession, raw_root: str, uploads: DataFrame,
-               feed: str) -> tuple[DataFrame, DataFrame, int]:
-    """Listing of the feed's current files, their numbered lines and the file count."""
+               feed: str) -> tuple[DataFrame, DataFrame]:
+    """Listing of the feed's current files and their numbered lines."""
     listing = current_uploads(uploads, feed)
-    n = listing.count()
-    return listing, read_landed_lines(spark, raw_root, listing), n
+    return listing, read_landed_lines(spark, raw_root, listing)
 
 
 def scan_raw(spark: SparkSession, raw_root: str, uploads: DataFrame, feed: str,
              width: int) -> DataFrame:
     """Every record of the feed's files, header included, as ``width`` positional strings."""
-    listing, lines, n = feed_lines(spark, raw_root, uploads, feed)
-    recs = S.with_paths(S.records(lines), listing, n)
+    listing, lines = feed_lines(spark, raw_root, uploads, feed)
+    recs = S.with_paths(S.records(lines), listing)
     return recs.select("file_path", *S.raw_columns(recs, width))
 
 
 def scan_strings(spark: SparkSession, raw_root: str, uploads: DataFrame, feed: str,
                  contract: Contract) -> DataFrame:
     """Data records bound to the contract's names by position, all as strings."""
-    listing, lines, n = feed_lines(spark, raw_root, uploads, feed)
-    recs = S.with_paths(S.data_records(lines), listing, n)
+    listing, lines = feed_lines(spark, raw_root, uploads, feed)
+    recs = S.with_paths(S.data_records(lines), listing)
     return recs.select(*S.string_columns(contract), "file_path")
 
 
@@ -74,7 +74,7 @@ def scan_typed(spark: SparkSession, raw_root: str, uploads: DataFrame, contract:
 def parse_mode_report(spark: SparkSession, raw_root: str, uploads: DataFrame,
                       contract: Contract) -> DataFrame:
     """Per file of the feed: records and what each parse mode yields."""
-    listing, lines, n = feed_lines(spark, raw_root, uploads, contract.feed)
+    listing, lines = feed_lines(spark, raw_root, uploads, contract.feed)
     counts = S.mode_counts(S.data_records(lines), contract)
     out = listing.select("upload_id").join(counts, "upload_id", "left")
     zero = F.lit(0).cast("bigint")
@@ -100,7 +100,7 @@ def failfast_files(spark: SparkSession, raw_root: str, uploads: DataFrame,
 
 def _feed_validation(spark: SparkSession, raw_root: str, contract_docs: DataFrame,
                      uploads: DataFrame, feed: str) -> tuple[Validation, Contract]:
-    listing, lines, _ = feed_lines(spark, raw_root, uploads, feed)
+    listing, lines = feed_lines(spark, raw_root, uploads, feed)
     contracts = load_contracts(contract_docs)
     if feed not in contracts:
         raise KeyError(f"feed {feed!r} has no valid contract")
@@ -108,6 +108,30 @@ def _feed_validation(spark: SparkSession, raw_root: str, contract_docs: DataFram
     return v, contracts[feed]
 
 
+def _replace_partitions(v: Validation, rows: DataFrame, folder: str, kind: str, options: dict[str, str]) -> None:
+    """Write ``rows`` so that each checked delivery's partition holds its rows and no others.
+
+    Overwriting replaces the partitions that have rows now. Those of deliveries that have
+    none any more are moved aside, to ``<folder>.replaced``.
+    """
+    spark = rows.sparkSession
+    before = list_files(spark, folder) if files.exists(spark, folder) else None
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(kind).options(**options)
+     .partitionBy(*LINEAGE_PARTITIONS).save(folder))
+    if before is None:
+        return
+    # Every write names its files anew, so a file of the same name belongs to an untouched partition.
+    part = F.regexp_replace("file_path", "/[^/]*$", "")
+    untouched = before.join(list_files(spark, folder), "file_path", "left_semi").select(part.alias("folder")).distinct()
+    checked = v.plan.where("status = 'checked'").select(
+        F.concat_ws("/", *(F.concat(F.lit(f"{c}="), c) for c in LINEAGE_PARTITIONS)).alias("part"))
+    # Spark escapes some characters in the names of partition folders.
+    stale = untouched.withColumn("part", F.url_decode(F.replace("folder", F.lit("+"), F.lit("%2B")))).join(checked, "part")
+    aside = fresh_folder(f"{folder.rstrip('/')}.replaced", "run")
+    for row in stale.toLocalIterator():
+        files.move(spark, f"{folder.rstrip('/')}/{row['folder']}", f"{aside}/{row['folder']}")
+
+
 def publish_clean_table(spark: SparkSession, raw_root: str, contract_docs: DataFrame,
                         uploads: DataFrame, feed: str, folder: str) -> DataFrame:
     """Typed valid rows of the feed's checked files in one parallel write, read back.
@@ -118,8 +142,7 @@ def publish_clean_table(spark: SparkSession, raw_root: str, contract_docs: DataF
     v, contract = _feed_validation(spark, raw_root, contract_docs, uploads, feed)
     valid = v.annotated().where("errors = ''")
     rows = valid.select(*typed_columns(contract, F.col("cells")), *LINEAGE_PARTITIONS)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*LINEAGE_PARTITIONS).parquet(folder))
+    _replace_partitions(v, rows, folder, "parquet", {})
     schema = contract.typed_ddl() + ", " + ", ".join(f"{c} STRING" for c in LINEAGE_PARTITIONS)
     return spark.read.schema(schema).parquet(folder)
 
@@ -132,8 +155,7 @@ def publish_reject_table(spark: SparkSession, raw_root: str, contract_docs: Data
     bad = v.annotated().where("errors != ''")
     bad = bad.withColumn("cells", padded(F.col("cells"), F.col("width")))
     rows = bad.select(*reject_columns(contract, F.col("cells")), *LINEAGE_PARTITIONS)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**writers.CSV_OPTIONS).partitionBy(*LINEAGE_PARTITIONS).csv(folder))
+    _replace_partitions(v, rows, folder, "csv", writers.CSV_OPTIONS)
     names = [c.out_name for c in contract.columns] + [writers.ERROR_COLUMN]
     return writers.read_rejects(spark, [folder], names + LINEAGE_PARTITIONS).select(*names, "file_name")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.cells import clean_line, is_blank
 from feedwarden.operators import uploads as U
 from feedwarden.operators.contracts import parsed_docs, valid_contract_docs
-from feedwarden.operators.records import first_records, line_stats, records
+from feedwarden.operators.records import first_records, line_stats, record_texts, records
 from feedwarden.operators.validation import Validation
 from feedwarden.plans.records import record_key
 from feedwarden.sources.tables import landing_zone, read_table
@@ -96,7 +96,7 @@ def largest_deliveries(spark: SparkSession, folder: str, k: int = 10) -> DataFra
     """The ``k`` current deliveries with the most data records."""
     z = landing_zone(spark, folder)
     cur = U.with_current(z.uploads).where("current").select("upload_id", "file_path")
-    firsts = first_records(records(z.upload_lines)).select("upload_id", "n_records")
+    firsts = first_records(record_texts(z.upload_lines)).select("upload_id", "n_records")
     d = (cur.join(firsts, "upload_id", "left").join(_line_counts(z.upload_lines), "upload_id", "left")
          .select("upload_id", "file_path",
                  F.greatest(F.coalesce(F.col("n_records") - 1, F.lit(0)), F.lit(0))
@@ -164,8 +164,8 @@ def redelivery_diff(spark: SparkSession, folder: str) -> DataFrame:
     pairs = versions.where(F.col("previous_upload_id").isNotNull()).select(
         "file_path", "upload_id", "previous_upload_id")
     involved = versions.select("upload_id")
-    recs = records(z.upload_lines).join(involved, "upload_id", "left_semi")
-    header = first_records(recs).select("upload_id", "header_line")
+    lines = z.upload_lines.join(involved, "upload_id", "left_semi")
+    header, recs = first_records(record_texts(lines)).select("upload_id", "header_line"), records(lines)
     data = recs.join(header, "upload_id").where(F.col("line_no") > F.col("header_line"))
     counts = data.groupBy("upload_id", record_key(F.col("cells")).alias("rkey")).agg(
         F.count("*").alias("c"))

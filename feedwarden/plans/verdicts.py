@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.operators.joins import bounded
 from feedwarden.operators.validation import VERDICTS, Validation
 from feedwarden.plans.records import validation
 
@@ -90,7 +89,7 @@ def contract_coverage(spark: SparkSession, folder: str) -> DataFrame:
     per_cell = cells.groupBy("feed", "header_cell").agg(
         F.bool_or("named").alias("named"),
         F.count_distinct("upload_id").alias("files"))
-    return per_cell.join(bounded(per_feed, len(v.contracts)), "feed").select(
+    return per_cell.join(per_feed, "feed").select(
         "feed", "header_cell", "named", F.col("files").cast("bigint").alias("files"),
         F.col("feed_files").cast("bigint").alias("feed_files"),
         F.col("named_share").cast("double").alias("named_share"))

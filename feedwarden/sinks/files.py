@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything stands at a path with wildcards."""
+    p, fs = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     p, fs = _fs(spark, folder)
@@ -37,10 +43,16 @@ def modified_at(spark: SparkSession, path: str) -> datetime:
     return datetime.fromtimestamp(fs.getFileStatus(p).getModificationTime() / 1000, UTC)
 
 
+def _without_checksums(spark: SparkSession, fs):
+    """The plain local file system, which keeps no checksum file beside a file; others stay."""
+    local = is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return fs.getRawFileSystem() if local else fs
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     p, fs = _fs(spark, src)
     q, _ = _fs(spark, dst)
-    if not fs.rename(p, q):
+    if not _without_checksums(spark, fs).rename(p, q):
         raise OSError(f"could not rename {src} to {dst}")
 
 
@@ -62,14 +74,23 @@ def create_empty(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small text file, and the folders above it."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, False)
+    out.write(text.encode())
+    out.close()
+
+
 def replace(spark: SparkSession, src: str, dst: str) -> None:
     """Rename the file ``src`` to ``dst`` in one step, over a file that stands there."""
     jvm = spark.sparkContext._jvm
     source, fs = _fs(spark, src)
     target, _ = _fs(spark, dst)
-    if is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
-        # The plain local file system renames over files and keeps no checksum beside them.
-        if not fs.getRawFileSystem().rename(source, target):
+    plain = _without_checksums(spark, fs)
+    if plain is not fs:
+        # The plain local file system renames over files.
+        if not plain.rename(source, target):
             raise OSError(f"could not rename {src} to {dst}")
         return
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)

@@ -1,5 +1,5 @@
-"""Writers for published outputs: typed clean Parquet, CSV rejects with reasons, a single
-named CSV file, and headerless text parts.
+"""Writers and readers of text outputs: CSV rejects with reasons, a single named CSV file,
+and headerless text parts.
 
 Every writer uses Spark's own commit protocol and overwrite semantics, so a destination
 is replaced as a whole and a failed task never leaves partial data visible.
@@ -28,22 +28,6 @@ CSV_OPTIONS = {
 }
 
 
-def write_clean(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Typed rows as Parquet at ``path``, replacing what is there.
-
-    Parts are written in parallel; ``single_file`` asks for one part (the rows are then
-    shuffled into one task for the write only, so the work before it stays parallel).
-    """
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").parquet(path)
-
-
-def write_rejects(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """String cells plus the reasons as CSV with a header in every part, replacing ``path``."""
-    out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
 def read_rejects(spark: SparkSession, paths: list[str], columns: list[str]) -> DataFrame:
     """Reject CSV files read back as strings with the given header columns."""
     schema = ", ".join(f"`{c}` STRING" for c in columns)

@@ -140,7 +140,9 @@ def read_landed_lines(spark: SparkSession, raw_root: str, listing: DataFrame) ->
     if hidden := files.where(F.substring_index("file_path", "/", -1).rlike("^[_.]")).first():
         raise ValueError(f"{hidden['file_path']} cannot be read: Spark skips files whose names "
                          "begin with '_' or '.'; deliver it under another name")
-    if lost := files.join(list_files(spark, raw_root, paths), "file_path", "left_anti").first():
+    # Spark itself refuses a missing file that is named; one in a folder has to be looked for.
+    if len(paths) < files.count() and (
+            lost := files.join(list_files(spark, raw_root, paths), "file_path", "left_anti").first()):
         raise FileNotFoundError(f"{lost['file_path']} is listed, but not there")
     text = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
             .text(_below(raw_root, paths)))
