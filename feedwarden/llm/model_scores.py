@@ -7,7 +7,8 @@ below zero, the target model predicts it better. A document's own words are take
 both models before it is scored.
 
 Every word and every pair has a count of its own, however large the corpus is. Texts are
-worked on in blocks. A block sends each of its distinct words and pairs once to the bucket
+worked on in blocks, which are stored as the places of their words in a list of the block's
+distinct words; keys and counts follow from these whenever they are needed. A block sends each of its distinct words and pairs once to the bucket
 that adds up their counts, and gets the sums back in the same order. No task holds more
 than a block or a bucket, and a word that is everywhere comes once from each block.
 """
@@ -47,60 +48,96 @@ def _keys(n: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return words, mix(mix(before) + words) | np.uint64(1)
 
 
-def _block(block: int, parts: list[tuple], buckets: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """A row with the texts of a block, as places of pairs, and a row for each bucket."""
-    ids = pa.concat_arrays([p[0] for p in parts])
-    target, n, words = (np.concatenate([p[i] for p in parts]) for i in (1, 2, 3))
+def _index(n: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All distinct keys of some texts, ascending, and the place of each word's and pair's key.
+
+    The key that stands before a text is always the first.
+    """
     words, pairs = _keys(n, words)
-    pair_keys, first, pair = np.unique(pairs, return_index=True, return_inverse=True)
+    pair_keys, pair = np.unique(pairs, return_inverse=True)
     word_keys, word = np.unique(np.append(words, START), return_inverse=True)
-    inside = np.repeat(target, n)
-    # The start of a text counts once for each text with words.
-    started = [(n > 0).sum(), (target & (n > 0)).sum()]
-    counts = []
-    for chosen, starts in zip((slice(None), inside), started):
-        of_words = np.bincount(word[:-1][chosen], minlength=len(word_keys))
-        of_words[word[-1]] += starts
-        counts.append(np.concatenate([of_words, np.bincount(pair[chosen], minlength=len(pair_keys))]))
     keys = np.concatenate([word_keys, pair_keys])
     order = np.argsort(keys)
-    place = np.empty(len(keys), np.uint32)
-    place[order] = np.arange(len(keys), dtype=np.uint32)
-    keys, counts = keys[order], np.stack(counts)[:, order].astype(np.uint32)
-    docs = pa.StructArray.from_arrays([ids, pa.array(n), pa.array(target)], ["doc_id", "n_words", "in_target"])
-    texts = {"block": block, "n_words": len(words), "n_target": int(inside.sum()),
-             "pairs": pair.astype(np.uint32).tobytes(), "pair_places": place[len(word_keys):].tobytes(),
-             "word_places": place[word[first]].tobytes()}
-    row = [pa.array([texts.get(f.name)], f.type) for f in schema]
-    row[schema.get_field_index("docs")] = pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs)
-    yield pa.RecordBatch.from_arrays(row, schema.names)
-    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-    ends = np.searchsorted(bucket, np.arange(buckets + 1))
-    rows = [{"block": block, "bucket": b, "keys": keys[i:j].tobytes(), "counts": counts[:, i:j].tobytes()}
-            for b, (i, j) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if i < j]
-    yield pa.RecordBatch.from_arrays([pa.array([r.get(f.name) for r in rows], f.type) for f in schema], schema.names)
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.arange(len(keys))
+    return keys[order], place[word[:-1]], place[len(word_keys) + pair]
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in blocks, as the hashes of a block's words and each text's places among them."""
     number = TaskContext.get().partitionId() << 32
-    parts, size, schema = [], 0, None
+    parts: list[tuple] = []
+
+    def block() -> pa.RecordBatch:
+        ids = pa.concat_arrays([p[0] for p in parts])
+        n, words = (np.concatenate([p[i] for p in parts]) for i in (1, 2))
+        distinct, word = np.unique(words, return_inverse=True)
+        docs = pa.StructArray.from_arrays([ids, pa.array(n)], ["doc_id", "n_words"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(docs)], pa.int32()), docs),
+             pa.array([distinct.tobytes()]), pa.array([word.astype(np.uint32).tobytes()])],
+            ["block", "docs", "hashes", "words"])
+
+    size = 0
     for batch in batches:
-        docs = pa.struct([("doc_id", batch.schema.field("doc_id").type), ("n_words", pa.int64()),
-                          ("in_target", pa.bool_())])
-        schema = pa.schema([("block", pa.int64()), ("n_words", pa.int64()), ("n_target", pa.int64()),
-                            ("docs", pa.list_(docs)), ("pairs", pa.binary()), ("pair_places", pa.binary()),
-                            ("word_places", pa.binary()), ("bucket", pa.int32()), ("keys", pa.binary()),
-                            ("counts", pa.binary())])
         for part in text_slices(batch, "text"):
             n, words = word_hashes(part.column("text"))
-            target = part.column("in_target").to_numpy(zero_copy_only=False).astype(bool)
-            parts.append((part.column("doc_id"), target, n, words))
+            parts.append((part.column("doc_id"), n, words))
             size += len(n) + len(words)
             if size >= BLOCK:
-                yield from _block(number, parts, buckets, schema)
+                yield block()
                 parts, size, number = [], 0, number + 1
     if parts:
-        yield from _block(number, parts, buckets, schema)
+        yield block()
+
+
+def _texts(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of words, whether it is in the target, and all words' hashes."""
+    n = np.array([d["n_words"] for d in row["docs"]], np.int64)
+    target = np.zeros(len(n), bool)
+    target[row["targets"] or []] = True
+    return n, target, np.frombuffer(row["hashes"], np.uint64)[np.frombuffer(row["words"], np.uint32)]
+
+
+# Keys ascend within a bucket, so six bytes hold nearly every step from one to the next.
+STEP_BYTES = 6
+
+
+def _pack(keys: np.ndarray) -> bytes:
+    """Ascending keys as their steps; the first byte is the number of bytes of a step."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    size = STEP_BYTES if len(keys) < 2 or int(steps[1:].max()) >> 8 * STEP_BYTES == 0 else 8
+    steps = steps.astype("<u8")
+    return bytes([size]) + keys[:1].tobytes() + steps[1:].view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    size = packed[0]
+    steps = np.zeros(((len(packed) - 9) // size, 8), np.uint8)
+    steps[:, :size] = np.frombuffer(packed, np.uint8, offset=9).reshape(-1, size)
+    return np.cumsum(np.concatenate([np.frombuffer(packed, np.uint64, 1, 1), steps.view("<u8")[:, 0]]), dtype=np.uint64)
+
+
+def _send(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket of each block: its keys, and how often they occur in all texts
+    and in the target's."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            n, target, words = _texts(row)
+            keys, word, pair = _index(n, words)
+            inside = np.repeat(target, n)
+            counts = np.stack([np.bincount(np.concatenate([word[c], pair[c]]), minlength=len(keys))
+                               for c in (slice(None), inside)]).astype(np.uint32)
+            # The start of a text counts once for each text with words.
+            counts[:, 0] = (n > 0).sum(), (target & (n > 0)).sum()
+            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            ends = np.searchsorted(bucket, np.arange(buckets + 1))
+            sent = [(b, _pack(keys[i:j]), counts[:, i:j].tobytes())
+                    for b, (i, j) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if i < j]
+            bucket, packed, counted = zip(*sent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row["block"]] * len(sent)), pa.array(bucket, pa.int32()), pa.array(packed, pa.binary()),
+                 pa.array(counted, pa.binary())], ["block", "bucket", "keys", "counts"])
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
@@ -108,7 +145,7 @@ def _add_up(bucket: pa.Table) -> pa.Table:
 
     ``new_words`` add up to the number of distinct words.
     """
-    sent = [np.frombuffer(k, np.uint64) for k in bucket.column("keys").to_pylist()]
+    sent = [_unpack(k) for k in bucket.column("keys").to_pylist()]
     counts = np.concatenate([np.frombuffer(c, np.uint32).reshape(2, -1) for c in bucket.column("counts").to_pylist()], 1)
     keys, place = np.unique(np.concatenate(sent), return_inverse=True)
     sums = np.stack([np.bincount(place, c, len(keys)) for c in counts]).astype(np.int64)
@@ -134,22 +171,19 @@ def _losses(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: float
 
 def _score(texts: pa.Table, sums: pa.Table, n_words: int, n_target: int, vocabulary: int) -> pa.Table:
     """Mean losses of each text of a block."""
-    docs = texts.column("docs").combine_chunks().flatten()
-    ids, n, inside = docs.field("doc_id"), docs.field("n_words").to_numpy(), docs.field("in_target")
-    pairs, pair_places, word_places = (np.frombuffer(texts.column(c)[0].as_py(), np.uint32).astype(np.int64)
-                                       for c in ("pairs", "pair_places", "word_places"))
+    ids = texts.column("docs").combine_chunks().flatten().field("doc_id")
+    n, inside, words = _texts(texts.to_pylist()[0])
+    _, word, pair = _index(n, words)
     text = np.repeat(np.arange(len(n)), n)
     firsts = (np.cumsum(n) - n)[n > 0]
     every, target = np.concatenate([np.frombuffer(s, np.int64).reshape(2, -1) for s in
                                     sums.sort_by("bucket").column("sums").to_pylist()], 1)
-    pair, word = pair_places[pairs], word_places[pairs]
-    # The start has the lowest key of all, so its place is the first.
     before = np.roll(word, 1)
     before[firsts] = 0
     own_pair, own_word = _own(text, pair), _own(text, word)
     own_before = np.roll(own_word, 1)
     own_before[firsts] = 1
-    known = np.repeat(inside.to_numpy(zero_copy_only=False), n)
+    known = np.repeat(inside, n)
     scale = n_target / max(1, n_words)
     places = list(zip((pair, before, word), (own_pair, own_before, own_word)))
     losses = (_losses(*(target[p] - own * known for p, own in places), n_target, vocabulary),
@@ -170,25 +204,27 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     rows = key_and_text(docs, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
     size = rows.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    ids = target.select(F.col(target.columns[0]).alias("doc_id")).distinct().withColumn("in_target", F.lit(True))
-    # Whole texts meet the target's ids by a merge join at any size.
-    marked = rows.join(ids.hint("merge"), "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
-    blocks = stage(marked.mapInArrow(partial(_blocks, buckets=max(LEAST_BUCKETS, size // BUCKET_BYTES)), (
-        f"block bigint, n_words bigint, n_target bigint, docs array<struct<doc_id: {kind}, n_words: bigint, "
-        "in_target: boolean>>, pairs binary, pair_places binary, word_places binary, bucket int, keys binary, "
-        "counts binary")), "blocks")
-    sums = stage(blocks.where("bucket is not null").select("block", "bucket", "keys", "counts").groupBy("bucket")
-                 .applyInArrow(_add_up, "block bigint, bucket int, sums binary, new_words bigint"), "sums")
-    n_words, n_target = blocks.agg(F.sum("n_words"), F.sum("n_target")).first()
+    blocks = stage(rows.mapInArrow(_blocks, (
+        f"block bigint, docs array<struct<doc_id: {kind}, n_words: bigint>>, hashes binary, words binary")), "blocks")
+    # Only ids meet the target's, not texts.
+    ids = target.select(F.col(target.columns[0]).alias("doc_id")).distinct()
+    found = blocks.select("block", F.posexplode("docs").alias("place", "doc")).select(
+        "block", "place", F.col("doc.doc_id").alias("doc_id"), "doc.n_words").join(ids, "doc_id")
+    targets = stage(found.groupBy("block").agg(F.collect_list("place").alias("targets"), F.sum("n_words").alias("n_target")),
+                    "targets")
+    texts = blocks.join(targets.select("block", "targets"), "block", "left")
+    buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
+    sums = stage(texts.mapInArrow(partial(_send, buckets=buckets), "block bigint, bucket int, keys binary, counts binary")
+                 .groupBy("bucket").applyInArrow(_add_up, "block bigint, bucket int, sums binary, new_words bigint"), "sums")
+    n_words = blocks.agg(F.sum(F.aggregate("docs", F.lit(0).cast("bigint"), lambda n, d: n + d["n_words"]))).first()[0]
+    n_target = targets.agg(F.sum("n_target")).first()[0]
     score = partial(_score, n_words=n_words or 0, n_target=n_target or 0,
                     vocabulary=sums.agg(F.sum("new_words")).first()[0] or 0)
-    texts = blocks.where("bucket is null").select("block", "docs", "pairs", "pair_places", "word_places")
     # Spark tells by a function's own parameters whether it wants the key.
-    found = texts.groupBy("block").cogroup(sums.select("block", "bucket", "sums").groupBy("block")).applyInArrow(
+    scored = texts.groupBy("block").cogroup(sums.select("block", "bucket", "sums").groupBy("block")).applyInArrow(
         lambda left, right: score(left, right),
         f"doc_id {kind}, n_words bigint, target_loss double, background_loss double")
-    return found.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
