@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,19 +22,32 @@ from feedwarden.llm.staging import stage
 from feedwarden.sources.tables import read_table
 
 
+def _with_places(docs: DataFrame, file: str, row: str) -> DataFrame:
+    """The rows with their places in the files they are stored in.
+
+    A place is the same however a scan splits the files, which depends on the cores at hand.
+    Rows that do not come straight from Parquet files are stored first.
+    """
+    if "_metadata" not in docs.columns:
+        try:
+            return docs.select("*", F.xxhash64("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+        except AnalysisException:
+            pass
+    return _with_places(stage(docs.withColumnsRenamed({"_metadata": "metadata_"}), "rows"), file, row)
+
+
 def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
     """The rows of a table that ``judge`` keeps, with all their columns.
 
-    Rows are told apart by numbers of their own, so repeated and missing document ids do no
-    harm. The numbers are stored with the rows, as two scans of one table may count its rows
-    differently: how files are split depends on the cores at hand.
+    Rows are told apart by their places, so repeated and missing document ids do no harm.
     """
-    row = "row"
-    while row in docs.columns:
-        row += "_"
-    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    verdicts = judge(numbered, id_col=F.struct(F.col("doc_id"), F.col(row).alias("row"))).where("kept")
-    return numbered.join(verdicts.select(F.col("doc_id.row").alias(row)), row, "left_semi").select(docs.columns)
+    file, row = "file", "row"
+    while {file, row} & set(docs.columns):
+        file, row = file + "_", row + "_"
+    placed = _with_places(docs, file, row)
+    verdicts = judge(placed, id_col=F.struct("doc_id", F.col(file).alias("file"), F.col(row).alias("row"))).where("kept")
+    return placed.join(verdicts.select(F.col("doc_id.file").alias(file), F.col("doc_id.row").alias(row)),
+                       [file, row], "left_semi").select(docs.columns)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
