@@ -32,7 +32,7 @@ from feedwarden.sources.tables import read_table
 # Weight of the single-word model, in occurrences of the first word of a pair.
 PRIOR = 20.0
 # Words and texts of a block.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 # Bytes of text for each bucket of counts, and the fewest buckets.
 BUCKET_BYTES, LEAST_BUCKETS = 16 << 20, 64
 
