@@ -12,6 +12,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
@@ -34,7 +35,7 @@ END = "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 ARC_RECORD = ("record_id string, uri string, ip string, date string, mime string, head binary, "
-              "payload binary, payload_bytes bigint, digest string")
+              "payload binary, payload_bytes bigint, digest string, problem string")
 WARC_RECORD = ("record_id string, record_type string, uri string, date string, payload_digest string, "
                "payload_bytes bigint, refers_to string, refers_to_uri string, payload binary")
 
@@ -64,12 +65,25 @@ def _opened(content: bytes) -> io.BufferedIOBase:
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
     """The HTTP header of a record, with its empty line, and the payload."""
-    if block.startswith(b"HTTP/"):
-        for end in (b"\r\n\r\n", b"\n\n"):
-            head, found, payload = block.partition(end)
-            if found:
-                return head + found, payload
-    return b"", block
+    end = re.search(rb"\r?\n\r?\n", block) if block.startswith(b"HTTP/") else None
+    return (block[:end.end()], block[end.end():]) if end else (b"", block)
+
+
+def _header_line(line: str, names: list[str]) -> tuple[str, dict[str, str]] | None:
+    """The URL and fields of a record's header line, if it can be read.
+
+    The date's fourteen digits tell the fields apart, as URLs and content types may have spaces.
+    """
+    found = re.fullmatch(r"(.*?) (\S+) (\d{14}) (.*) \d+", line)
+    if not found:
+        return None
+    uri, ip, date, rest = found.groups()
+    fields = dict(zip(names[2:], rest.rsplit(" ", len(names) - 3)))
+    try:
+        fields["date"] = datetime.strptime(date, "%Y%m%d%H%M%S").isoformat() + "Z"
+    except ValueError:
+        return None
+    return uri, fields | {"ip": ip}
 
 
 def arc_records(content: bytes) -> Iterator[dict]:
@@ -83,17 +97,21 @@ def arc_records(content: bytes) -> Iterator[dict]:
     while line := file.readline():
         if not line.strip():
             continue
-        uri, *fields, length = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(names) + 1)
+        line = line.decode("utf-8", "replace").rstrip("\r\n")
+        length = line.rpartition(" ")[2]
+        if not length.isdecimal():
+            raise ValueError(f"ARC record without a length: {line}")
         block = file.read(int(length))
         if len(block) != int(length):
-            raise ValueError(f"ARC record of {uri} is cut off")
-        found = dict(zip(names, fields))
-        date = datetime.strptime(found["date"], "%Y%m%d%H%M%S").isoformat() + "Z"
-        head, payload = _split_http(block)
+            raise ValueError(f"ARC record is cut off: {line}")
+        read = _header_line(line, names)
+        uri, found = read or (line, dict.fromkeys(["ip", "date", "mime"]))
+        date, (head, payload) = found["date"], _split_http(block)
         digest = hashlib.sha1(payload).hexdigest()
         yield {"record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{uri} {date} {digest}')}",
                "uri": uri, "ip": found["ip"], "date": date, "mime": found["mime"], "head": head,
-               "payload": payload, "payload_bytes": len(payload), "digest": digest}
+               "payload": payload, "payload_bytes": len(payload), "digest": digest,
+               "problem": None if read else "the header line cannot be read"}
 
 
 def _parse_arc(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +123,8 @@ def _parse_arc(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_arc(files: DataFrame) -> DataFrame:
     """The records of ARC files given by their ``content``, as ``binaryFile`` reads them.
 
-    A null content has no records; a damaged file is an error.
+    A null content has no records; a damaged file is an error. A record whose header line
+    cannot be read has that line as its ``uri`` and a ``problem``; it is not converted.
     """
     return files.select("content").where("content is not null").mapInArrow(_parse_arc, ARC_RECORD)
 
@@ -122,6 +141,7 @@ def write_warc(records: DataFrame, path: str, preferred: Column | None = None) -
     largest ``preferred`` value, by default the latest, keeps the payload and the others
     refer to it. An empty payload is a record like any other.
     """
+    records = records.where("problem is null")
     order = F.struct((F.col("date") if preferred is None else preferred).alias("preferred"), "record_id")
     large = F.col("payload_bytes") >= SMALLEST_REVISIT
     kept = (records.where(large).select("digest", "record_id", "uri", "date", order.alias("order"))

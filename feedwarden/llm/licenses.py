@@ -58,13 +58,27 @@ TEMPLATES = [
              "redistribution binary permitted"),
     Template("GPL-3.0", "licensed under the GNU General Public License, version 3", "gnu general 3"),
     Template("GPL-2.0", "licensed under the GNU General Public License, version 2", "gnu general 2"),
+    Template("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3", "gnu affero 3"),
+    Template("AGPL-3.0", "GNU Affero General Public License version 3", "gnu affero 3"),
     Template("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3", "gnu lesser 3"),
     Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "mozilla 2.0"),
     Template("CC-BY-4.0", "Licensed under CC BY 4.0", "cc by 4.0"),
     Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0", "cc by-sa 4.0"),
     Template("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0", "cc by-nc 4.0"),
     Template("CC0-1.0", "Released under CC0 1.0", "cc0 1.0"),
+    Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International", "creative commons attribution 4.0"),
+    Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International",
+             "creative commons attribution-sharealike 4.0"),
+    Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International",
+             "creative commons attribution-noncommercial 4.0"),
+    Template("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+                    "without fee is hereby granted", "permission software fee granted"),
 ]
+# Tags in source files name a licence by its identifier.
+TAG = "spdx-license-identifier"
+TEMPLATES += [Template(name, f"{TAG}: {name}{ending}", f"{TAG} {name}{ending}".lower())
+              for name in sorted({t.license for t in TEMPLATES})
+              for ending in (["", "-only", "-or-later"] if "GPL" in name else [""])]
 
 
 def _ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:

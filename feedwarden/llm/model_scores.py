@@ -8,9 +8,10 @@ both models before it is scored.
 
 Every word and every pair has a count of its own, however large the corpus is. Texts are
 worked on in blocks, which are stored as the places of their words in a list of the block's
-distinct words; keys and counts follow from these whenever they are needed. A block sends each of its distinct words and pairs once to the bucket
-that adds up their counts, and gets the sums back in the same order. No task holds more
-than a block or a bucket, and a word that is everywhere comes once from each block.
+distinct words; keys and counts follow from these whenever they are needed. A block sends
+each of its distinct words and pairs once to the bucket that adds up their counts, and gets
+the sums back in the same order. No task holds more than a block or a bucket, and a word that
+is everywhere comes once from each block.
 """
 
 from __future__ import annotations

@@ -33,8 +33,9 @@ END_ID = 1
 SLOT = "length bigint, first bigint, stop bigint, position bigint, stride bigint"
 
 
-def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
-    for part, n, ids in encoded_slices(batches, vocabulary, "text", end_id):
+def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, end_id: int,
+            special_tokens: bool) -> Iterator[pa.RecordBatch]:
+    for part, n, ids in encoded_slices(batches, vocabulary, "text", end_id, special_tokens):
         offsets = np.concatenate([[0], np.cumsum(4 * n)]).astype(np.int32)
         packed = pa.Array.from_buffers(pa.binary(), len(n), [
             None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])
@@ -164,7 +165,7 @@ def _cut(placed: DataFrame, tokens: int, window: int) -> DataFrame:
 
 
 def pack(docs: DataFrame, vocabulary: str, end_id: int = END_ID, window: int = WINDOW, grain: int = GRAIN,
-         depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         depth: int = DEPTH, id_col: str = "doc_id", text_col: str = "text", special_tokens: bool = False) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` (the document's tokens
@@ -172,7 +173,8 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = END_ID, window: int = W
     sequence, and ``ids``, the piece's ids as little-endian 32-bit integers.
 
     ``vocabulary`` is a file of the ``tokenizers`` library; ``end_id`` follows each
-    document. A null or empty text is the end id alone. Every row is packed by itself,
+    document. The string of a special token in a text is ordinary text, unless
+    ``special_tokens`` lets it become that token. A null or empty text is the end id alone. Every row is packed by itself,
     also where ids are repeated or null. Other columns are ignored.
     """
     if window & (window - 1) or window % grain:
@@ -180,7 +182,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = END_ID, window: int = W
     rows = key_and_text(docs, id_col, text_col)
     kind = rows.schema["doc_id"].dataType.simpleString()
     tokens = stage(rows.mapInArrow(
-        partial(_encode, vocabulary=broadcast_file(docs, vocabulary), end_id=end_id),
+        partial(_encode, vocabulary=broadcast_file(docs, vocabulary), end_id=end_id, special_tokens=special_tokens),
         f"doc_id {kind}, doc_tokens bigint, ids binary")
         .withColumn("row", F.monotonically_increasing_id()), "packing-tokens")
     pieces = _pieces(tokens, window, grain)
@@ -201,5 +203,5 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int = END_ID, window: int = W
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed; each piece with its place and the checksum of its ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(read_table(spark, folder, "documents"), vocabulary).select(
+    return pack(read_table(spark, folder, "documents"), vocabulary, special_tokens=True).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -29,9 +29,10 @@ PAGE_BYTES = 256 << 10
 END_ID = 2
 
 
-def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, end_id: int,
+            special_tokens: bool) -> Iterator[pa.RecordBatch]:
     place = 0
-    for part, n, ids in encoded_slices(batches, vocabulary, "text", end_id):
+    for part, n, ids in encoded_slices(batches, vocabulary, "text", end_id, special_tokens):
         ends = np.cumsum(n)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()),
                                          pa.array(ids.astype(np.int32)))
@@ -42,11 +43,13 @@ def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, end_id: in
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID,
-                 encoding: str = "dictionary", id_col: str = "doc_id", text_col: str = "text") -> None:
+                 encoding: str = "dictionary", id_col: str = "doc_id", text_col: str = "text",
+                 special_tokens: bool = False) -> None:
     """Encode every document and write its ids, with ``end_id`` after them, to ``path``.
 
     ``vocabulary`` is a file of the ``tokenizers`` library. ``encoding`` is ``dictionary``,
-    or ``delta`` for vocabularies too large for a page's dictionary. A null or empty text
+    or ``delta`` for vocabularies too large for a page's dictionary. The string of a special
+    token in a text is ordinary text, unless ``special_tokens`` lets it become that token. A null or empty text
     gives the end id alone. Rows that repeat a document id are all written, ordered by
     text; rows without an id come first. Other columns are not stored.
     """
@@ -56,7 +59,8 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
     kind = rows.schema["doc_id"].dataType.simpleString()
     delta = encoding == "delta"
     (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(partial(_encode, vocabulary=broadcast_file(docs, vocabulary), end_id=end_id),
+     .mapInArrow(partial(_encode, vocabulary=broadcast_file(docs, vocabulary), end_id=end_id,
+                         special_tokens=special_tokens),
                  f"doc_id {kind}, file_start bigint, n_tokens bigint, ids array<int>")
      .write.option("compression", "zstd")
      .option("parquet.block.size", ROW_GROUP_BYTES).option("parquet.page.size", PAGE_BYTES)
@@ -104,7 +108,7 @@ def stored_token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' tokens and read back each one's place, size and checksum."""
     path = new_folder(spark, "tokens")
     write_tokens(read_table(spark, folder, "documents"), path,
-                 os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                 os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), special_tokens=True)
     tokens = _stored(spark, path)
     kind = tokens.schema["doc_id"].dataType.simpleString()
     return _with_start(tokens.mapInArrow(

@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedwarden.llm.archives import read_arc, read_warc, write_warc
+from feedwarden.llm.archives import arc_records, read_arc, read_warc, write_warc
 from feedwarden.llm.chat import format_examples, read_turns, written_conversations
+from feedwarden.llm.licenses import scan_licenses
 from feedwarden.llm.model_scores import quality_scores, score_documents
 from feedwarden.llm.repetition import judge_repetition
 from feedwarden.llm.staging import stage
@@ -167,3 +168,27 @@ def test_rows_are_matched_however_files_are_split(spark, tmp_path, monkeypatch):
     finally:
         spark.conf.set(size, before)
     assert sorted(r["doc_id"] for r in kept) == [i for i in range(40) if i % 2]
+
+
+def test_odd_archive_records_keep_their_payloads_or_are_put_aside():
+    # Made up: plain newlines after the header, a content type with a space, an impossible date.
+    page = b"HTTP/1.0 200 OK\nA: b\n\nbody one\r\n\r\nbody two"
+    lines = ["http://a b/ 1.2.3.4 20010203040506 text/html; charset=x", "http://c/ 1.2.3.4 20019903040506 text/html"]
+    about = b"1 0 x\nURL IP-address Archive-date Content-type Archive-length\n"
+    content = b"filedesc://x 0 20010203040506 text/plain %d\n" % len(about) + about + b"".join(
+        b"\n%s %d\n%s" % (line.encode(), len(page), page) for line in lines)
+    good, bad = arc_records(content)
+    assert (good["uri"], good["mime"], good["date"]) == ("http://a b/", "text/html; charset=x", "2001-02-03T04:05:06Z")
+    assert good["payload"] == b"body one\r\n\r\nbody two" and good["problem"] is None
+    assert bad["problem"] and bad["uri"].startswith("http://c/")
+
+
+def test_licences_of_one_family_are_told_apart(spark):
+    # Made-up notices around real licence names.
+    notices = {"This is licensed under the GNU Affero General Public License, version 3 or later.": "AGPL-3.0",
+               "See the GNU Affero General Public License version 3.": "AGPL-3.0",
+               "It is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+               "// SPDX-License-Identifier: LGPL-3.0-or-later": "LGPL-3.0", "# SPDX-License-Identifier: ISC": "ISC",
+               "under a Creative Commons Attribution 4.0 International licence": "CC-BY-4.0", "GNU make version 3": None}
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id bigint, text string")
+    assert [r["license"] for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(notices.values())

@@ -18,7 +18,7 @@ from feedwarden.llm.pieces import encode_and_decode, piece_encoder
 from feedwarden.llm.token_files import read_tokens, write_tokens
 
 PARTS = ["the", "Ing", " ", "  ", "   ", "\n", "\r\n", "\t", " ", " ", "é", "É", "œ", "ß", "中文", "\U0001f389",
-         "'s", "'", "12", "3", ".", ",", "!?", "--", "\x01", "\0", "<|endoftext|>", "▁", "Å", "Σ", "x" * 70]
+         "'s", "'", "12", "3", ".", ",", "!?", "--", "\x01", "\0", "<|endoftext|>", "<|EndOfText|>", "▁", "Å", "Σ", "x" * 70]
 
 
 def random_texts(n: int) -> list[str]:
@@ -26,18 +26,19 @@ def random_texts(n: int) -> list[str]:
     return ["".join(pick.choices(PARTS, k=pick.randint(0, 30))) for _ in range(n)]
 
 
-def ids_of(path: str, texts: list[str]) -> list[list[int]]:
+def ids_of(path: str, texts: list[str], special_tokens: bool = False) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("special", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_segments_give_the_ids_of_whole_texts(tokenizers, name):
+def test_segments_give_the_ids_of_whole_texts(tokenizers, name, special):
     path, texts = os.path.join(tokenizers, name), random_texts(5000)
     with open(path, "rb") as file:
-        n, ids = word_encoder(file.read()).encode(pa.array(texts))
-    assert [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])] == ids_of(path, texts)
+        n, ids = word_encoder(file.read(), special).encode(pa.array(texts))
+    assert [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])] == ids_of(path, texts, special)
 
 
 def test_pieces_are_those_of_the_library(tokenizers):
