@@ -119,6 +119,22 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.concatenate([np.frombuffer(packed, np.uint64, 1, 1), steps.view("<u8")[:, 0]]), dtype=np.uint64)
 
 
+# Counts from this one on do not fit into their byte and follow after all others.
+LARGE = 255
+
+
+def _shrink(counts: np.ndarray) -> bytes:
+    """Two rows of counts, nearly all of them small, in about one byte each."""
+    flat = counts.ravel()
+    return np.minimum(flat, LARGE).astype(np.uint8).tobytes() + flat[flat >= LARGE].astype("<i8").tobytes()
+
+
+def _grow(packed: bytes, n: int) -> np.ndarray:
+    counts = np.frombuffer(packed, np.uint8, 2 * n).astype(np.int64)
+    counts[counts == LARGE] = np.frombuffer(packed, "<i8", offset=2 * n)
+    return counts.reshape(2, n)
+
+
 def _send(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """A row for each bucket of each block: its keys, and how often they occur in all texts
     and in the target's."""
@@ -128,12 +144,12 @@ def _send(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
             keys, word, pair = _index(n, words)
             inside = np.repeat(target, n)
             counts = np.stack([np.bincount(np.concatenate([word[c], pair[c]]), minlength=len(keys))
-                               for c in (slice(None), inside)]).astype(np.uint32)
+                               for c in (slice(None), inside)])
             # The start of a text counts once for each text with words.
             counts[:, 0] = (n > 0).sum(), (target & (n > 0)).sum()
             bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             ends = np.searchsorted(bucket, np.arange(buckets + 1))
-            sent = [(b, _pack(keys[i:j]), counts[:, i:j].tobytes())
+            sent = [(b, _pack(keys[i:j]), _shrink(counts[:, i:j]))
                     for b, (i, j) in enumerate(zip(ends.tolist(), ends[1:].tolist())) if i < j]
             bucket, packed, counted = zip(*sent)
             yield pa.RecordBatch.from_arrays(
@@ -147,15 +163,15 @@ def _add_up(bucket: pa.Table) -> pa.Table:
     ``new_words`` add up to the number of distinct words.
     """
     sent = [_unpack(k) for k in bucket.column("keys").to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32).reshape(2, -1) for c in bucket.column("counts").to_pylist()], 1)
+    counts = np.concatenate([_grow(c, len(k)) for c, k in zip(bucket.column("counts").to_pylist(), sent)], 1)
     keys, place = np.unique(np.concatenate(sent), return_inverse=True)
     sums = np.stack([np.bincount(place, c, len(keys)) for c in counts]).astype(np.int64)
-    ends = np.cumsum([len(k) for k in sent])
+    sizes = [len(k) for k in sent]
     new_words = np.zeros(len(sent), np.int64)
     new_words[0] = ((keys & np.uint64(1) == 0) & (keys != START)).sum()
     return pa.table({"block": bucket.column("block"), "bucket": bucket.column("bucket"),
-                     "sums": pa.array([sums[:, p].tobytes() for p in np.split(place, ends[:-1])], pa.binary()),
-                     "new_words": new_words})
+                     "sums": pa.array([_shrink(sums[:, p]) for p in np.split(place, np.cumsum(sizes)[:-1])], pa.binary()),
+                     "n_keys": pa.array(sizes, pa.int64()), "new_words": new_words})
 
 
 def _own(text: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -177,8 +193,8 @@ def _score(texts: pa.Table, sums: pa.Table, n_words: int, n_target: int, vocabul
     _, word, pair = _index(n, words)
     text = np.repeat(np.arange(len(n)), n)
     firsts = (np.cumsum(n) - n)[n > 0]
-    every, target = np.concatenate([np.frombuffer(s, np.int64).reshape(2, -1) for s in
-                                    sums.sort_by("bucket").column("sums").to_pylist()], 1)
+    sums = sums.sort_by("bucket")
+    every, target = np.concatenate([_grow(*s) for s in zip(*(sums.column(c).to_pylist() for c in ("sums", "n_keys")))], 1)
     before = np.roll(word, 1)
     before[firsts] = 0
     own_pair, own_word = _own(text, pair), _own(text, word)
@@ -216,13 +232,13 @@ def score_documents(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     texts = blocks.join(targets.select("block", "targets"), "block", "left")
     buckets = max(LEAST_BUCKETS, size // BUCKET_BYTES)
     sums = stage(texts.mapInArrow(partial(_send, buckets=buckets), "block bigint, bucket int, keys binary, counts binary")
-                 .groupBy("bucket").applyInArrow(_add_up, "block bigint, bucket int, sums binary, new_words bigint"), "sums")
+                 .groupBy("bucket").applyInArrow(_add_up, "block bigint, bucket int, sums binary, n_keys bigint, new_words bigint"), "sums")
     n_words = blocks.agg(F.sum(F.aggregate("docs", F.lit(0).cast("bigint"), lambda n, d: n + d["n_words"]))).first()[0]
     n_target = targets.agg(F.sum("n_target")).first()[0]
     score = partial(_score, n_words=n_words or 0, n_target=n_target or 0,
                     vocabulary=sums.agg(F.sum("new_words")).first()[0] or 0)
     # Spark tells by a function's own parameters whether it wants the key.
-    scored = texts.groupBy("block").cogroup(sums.select("block", "bucket", "sums").groupBy("block")).applyInArrow(
+    scored = texts.groupBy("block").cogroup(sums.select("block", "bucket", "sums", "n_keys").groupBy("block")).applyInArrow(
         lambda left, right: score(left, right),
         f"doc_id {kind}, n_words bigint, target_loss double, background_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
