@@ -26,8 +26,11 @@ def annotate_errors(spark: SparkSession, folder: str) -> DataFrame:
     return a.select("upload_id", "line_no", "n_cells", "errors")
 
 
-def _cell_rows(v: Validation, pick, fields) -> DataFrame:
-    """One row per (record, column) for the columns ``pick`` selects, via ``inline``."""
+def _cell_rows(v: Validation, pick, fields, ddl: str) -> DataFrame:
+    """One row per (record, column) for the columns ``pick`` selects, via ``inline``.
+
+    ``fields`` gives their values, whose types ``ddl`` states for when no contract has any.
+    """
     cells = F.col("cells")
 
     def build(contract):
@@ -36,7 +39,7 @@ def _cell_rows(v: Validation, pick, fields) -> DataFrame:
         return F.array(*items) if items else None
 
     chosen = {f: c for f, c in v.contracts.items() if any(pick(x) for x in c.columns)}
-    arr = by_feed(chosen, build)
+    arr = by_feed(chosen, build, otherwise=F.lit(None).cast(f"array<struct<{ddl}>>"))
     return v.checked_records().select("upload_id", "line_no", F.inline(arr))
 
 
@@ -44,7 +47,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """A row per null cell in a required column of a checked record."""
     v = validation(spark, folder)
     rows = _cell_rows(v, lambda c: c.required, lambda ct, c, cell: [
-        F.lit(c.name).alias("column_name"), cell.alias("cell")])
+        F.lit(c.name).alias("column_name"), cell.alias("cell")], "column_name: string, cell: string")
     return rows.where(F.col("cell").isNull()).select(
         "upload_id", "line_no", "column_name",
         F.concat("column_name", F.lit(" is null")).alias("message"))
@@ -54,7 +57,8 @@ def _check_type(spark: SparkSession, folder: str, type_word: str, value_type: st
     v = validation(spark, folder)
     rows = _cell_rows(v, lambda c: c.type == type_word, lambda ct, c, cell: [
         F.lit(c.name).alias("column_name"), cell.alias("cell"),
-        typed_value(cell, type_word, ct.datetime_format).cast(value_type).alias("value")])
+        typed_value(cell, type_word, ct.datetime_format).cast(value_type).alias("value")],
+        f"column_name: string, cell: string, value: {value_type}")
     ok = F.col("value").isNotNull()
     return rows.where(F.col("cell").isNotNull()).select(
         "upload_id", "line_no", "column_name", "cell", ok.alias("ok"), "value",
