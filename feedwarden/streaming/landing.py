@@ -20,14 +20,17 @@ never sees a half-written or repeated report.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedwarden.operators.contracts import Contract, load_contracts
 from feedwarden.operators.publish import Destinations, Run
+from feedwarden.operators.uploads import with_destinations, with_lineage
 from feedwarden.operators.validation import Validation
 from feedwarden.session import fresh_folder, stage
 from feedwarden.sinks import files
@@ -69,21 +72,41 @@ def _publish_once(spark: SparkSession, folder: str, name: str, df: DataFrame) ->
     files.rename(spark, tmp, final)
 
 
-def _earlier_reports(spark: SparkSession, reports: str) -> DataFrame | None:
-    if not any(n.startswith("batch=") for n in files.list_names(spark, reports)):
-        return None
-    return spark.read.schema(REPORT_SCHEMA).parquet(reports)
+def _follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass a destination's notices on, and say in one more row which upload should stand there now.
 
-
-def _standing(landed: DataFrame) -> DataFrame:
-    """Of all uploads so far, those whose output should stand: the latest of its path, with
-    a good header, and alone in claiming its clean destination."""
-    latest = landed.groupBy("file_path").agg(F.max_by(
-        F.struct("upload_id", "status", "clean_dest", "reject_dest"), F.struct("landed_at", "upload_id"))
-        .alias("u")).select("u.*")
-    alone = (latest.where("clean_dest is not null").groupBy("clean_dest")
-             .agg(F.count("*").alias("n")).where("n = 1").select("clean_dest"))
-    return latest.where("status = 'checked'").join(alone, "clean_dest", "left_semi")
+    ``stands`` is null in the notices themselves. In the added row, ``upload_id`` is the latest
+    upload and ``stands`` is false if several paths claim the destination. There is no such row
+    when nothing changed, as for an older version that arrives late.
+    """
+    path, moment, upload_id, shared = state.getOption or (None, None, None, False)
+    before = (moment, upload_id, shared)
+    for chunk in chunks:
+        yield chunk[["upload_id", "file_path", "landed_at"]].assign(stands=None)
+        path = chunk["file_path"].iloc[0] if path is None else path
+        shared = shared or bool((chunk["file_path"] != path).any())
+        last = max(zip(chunk["moment"].tolist(), chunk["upload_id"].tolist()))
+        if moment is None or last > (moment, upload_id):
+            moment, upload_id = last
+    state.update((path, moment, upload_id, shared))
+    if before != (moment, upload_id, shared) and not before[2]:
+        yield pd.DataFrame({"upload_id": [upload_id], "file_path": [path],
+                            "landed_at": pd.Series([None], dtype="datetime64[ns]"), "stands": [not shared]})
+
+
+def _followed(arrivals: DataFrame) -> DataFrame:
+    """Landing notices with what they change at the destinations, by ``_follow``.
+
+    The state store keeps one small row per destination, so no batch goes through history.
+    """
+    routes = with_destinations(with_lineage(arrivals.select("upload_id", "file_path", "landed_at")))
+    moment = F.coalesce(F.unix_micros("landed_at"), F.lit(-1 << 63))
+    return (routes.select("upload_id", "file_path", "landed_at", moment.alias("moment"),
+                          F.coalesce("clean_path", "file_path").alias("claimed"))
+            .groupBy("claimed").applyInPandasWithState(
+                _follow, f"{NOTICE_SCHEMA}, stands boolean",
+                "file_path string, moment bigint, upload_id bigint, shared boolean",
+                "update", GroupStateTimeout.NoTimeout))
 
 
 def _validate_batch(spark: SparkSession, contract_docs: DataFrame,
@@ -94,7 +117,8 @@ def _validate_batch(spark: SparkSession, contract_docs: DataFrame,
     What should stand follows from all uploads so far, whatever order they arrive in, so
     the outputs after the last batch are those of one run over the whole landing zone.
     """
-    listing = batch.select("upload_id", "file_path", "landed_at").dropDuplicates(["upload_id"])
+    batch = stage(batch, "arrivals")
+    listing = stage(batch.where("stands is null").drop("stands").dropDuplicates(["upload_id"]), "listing")
     if listing.isEmpty():
         return
     lines = lines_for(listing)
@@ -104,24 +128,19 @@ def _validate_batch(spark: SparkSession, contract_docs: DataFrame,
         "data_rows", "valid_rows", "rejected_rows", F.col("clean_path").alias("clean_dest"),
         F.col("reject_path").alias("reject_dest")), "judged")
 
-    facts = ["upload_id", "file_path", "landed_at", "status", "clean_dest", "reject_dest"]
-    earlier = _earlier_reports(spark, reports)
-    landed = judged.select(facts) if earlier is None else judged.select(facts).unionByName(earlier.select(facts))
-    standing = stage(_standing(landed), "standing")
-    if earlier is not None:
-        # Only destinations that this batch claims can have lost their output.
-        touched = landed.join(judged.select("clean_dest"), "clean_dest", "left_semi").where("status = 'checked'")
-        lost = (touched.select(F.col("clean_dest").alias("path")).union(touched.select("reject_dest")).distinct()
-                .join(standing.select(F.col("clean_dest").alias("path")).union(standing.select("reject_dest")),
-                      "path", "left_anti"))
-        outputs = Destinations(spark, clean_root)
-        for row in lost.toLocalIterator():
-            outputs.withdraw(row["path"])
-    winners = listing.join(standing, "upload_id", "left_semi")
-    if not winners.isEmpty():
-        targets = winners.select("upload_id", F.lit(True).alias("writes_clean"), F.lit(True).alias("writes_rejects"))
-        Run(spark, contract_docs, winners, lines.join(targets, "upload_id", "left_semi"), clean_root, contracts,
-            targets=targets).run()
+    changes = with_destinations(with_lineage(batch.where("stands is not null").drop("landed_at"))).where("well_formed")
+    good = F.col("stands") & (F.col("status") == "checked")
+    changes = stage(changes.join(judged.select("upload_id", "status"), "upload_id", "left").select(
+        "upload_id", "clean_path", "reject_path", F.coalesce(good, F.lit(False)).alias("publish")), "changes")
+    outputs = Destinations(spark, clean_root)
+    for row in changes.where("not publish").toLocalIterator():
+        outputs.withdraw(row["clean_path"])
+        outputs.withdraw(row["reject_path"])
+    targets = changes.where("publish").select(
+        "upload_id", F.lit(True).alias("writes_clean"), F.lit(True).alias("writes_rejects"))
+    if not targets.isEmpty():
+        Run(spark, contract_docs, listing.join(targets, "upload_id", "left_semi"),
+            lines.join(targets, "upload_id", "left_semi"), clean_root, contracts, targets=targets).run()
     _publish_once(spark, reports, f"batch={batch_id}", judged.coalesce(1))
 
 
@@ -132,7 +151,8 @@ def validate_arrivals(spark: SparkSession, arrivals: DataFrame, contract_docs: D
 
     ``lines_for`` gives the numbered lines of a batch's files (for example
     ``sources.files.read_landed_lines`` over the raw root). Reports go to ``reports``
-    (one ``batch=N`` folder per micro-batch); progress is kept in ``checkpoint``.
+    (one ``batch=N`` folder per micro-batch). ``checkpoint`` keeps the progress and, per
+    destination, which upload stands there.
     """
     contracts = load_contracts(contract_docs)
 
@@ -140,7 +160,8 @@ def validate_arrivals(spark: SparkSession, arrivals: DataFrame, contract_docs: D
         _validate_batch(spark, contract_docs, contracts, lines_for, clean_root, reports,
                         batch, batch_id)
 
-    writer = arrivals.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = (_followed(arrivals).writeStream.outputMode("update").foreachBatch(each)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from feedwarden.streaming import landing as S
 
-from tiny_zone import zone_rows
+from tiny_zone import HEADER, zone_rows
 
 
 def test_request_stream_emits_each_request_once_across_restarts(spark, tmp_path):
@@ -59,3 +59,27 @@ def test_landing_stream_matches_batch_verdicts(spark, zone, tmp_path):
               for r in S.latest_totals(spark, snaps).collect()}
     assert totals == {("widgets", "2024-01-02"): (2, 10, 3),
                       ("widgets", "2024-01-04"): (1, 0, 0)}
+
+
+def test_outputs_follow_the_latest_version_and_clashes(spark, zone, tmp_path):
+    # Made-up deliveries, in the order of their notices: an old version comes late, a new one has a
+    # bad header, and a second path claims the destination of the first.
+    a, b, other = (f"src/widgets/2024/01/02/{n}" for n in ("a.csv", "b.csv", "b.txt"))
+    good, bad = [HEADER, "1,x,1.0,"], ["nothing", "1"]
+    waves = [[(2, a, 3, [*good, "2,y,2.0,"]), (3, b, 3, good), (9, "src", 1, good)], [(1, a, 2, good)],
+             [(4, other, 4, good)], [(5, b, 5, good)], [(6, a, 6, bad)], [(7, a, 7, good)]]
+    lines = spark.createDataFrame([(u, i, x) for w in waves for u, _, _, ls in w for i, x in enumerate(ls, 1)],
+                                  "upload_id bigint, line_no bigint, line string")
+    reports, seen = str(tmp_path / "reports"), []
+    (tmp_path / "reports").mkdir()
+    for i, wave in enumerate(waves):
+        spark.createDataFrame([(u, p, datetime(2024, 1, d)) for u, p, d, _ in wave], S.NOTICE_SCHEMA).coalesce(
+            1).write.parquet(f"{tmp_path}/notices/wave={i}")
+        S.validate_arrivals(spark, S.notices(spark, f"{tmp_path}/notices/*"), zone.contract_docs,
+                            lambda listing: lines.join(listing.select("upload_id"), "upload_id", "left_semi"),
+                            str(tmp_path / "clean"), reports, str(tmp_path / "ckpt")).awaitTermination()
+        seen.append({p.name: spark.read.parquet(str(p)).count() for p in (tmp_path / "clean").rglob("*.parquet")
+                     if p.is_dir()})
+    assert seen == [{"a.parquet": 2, "b.parquet": 1}, {"a.parquet": 2, "b.parquet": 1}, {"a.parquet": 2},
+                    {"a.parquet": 2}, {}, {"a.parquet": 1}]
+    assert S.read_reports(spark, reports).count() == 8
