@@ -125,7 +125,8 @@ class Validation:
         """What each feed's records are checked by."""
         return stage(self.contract_frame().select("feed", "width", "check_columns", "check_format"), "checks")
 
-    def _plan(self, headers: DataFrame) -> DataFrame:
+    def plan_by(self, headers: DataFrame) -> DataFrame:
+        """One row per upload, given the headers that ``first_records`` finds."""
         u = self.uploads.join(self.contract_frame().drop("check_columns", "check_format"), "feed", "left")
         u = u.join(headers, "upload_id", "left")
         n = F.coalesce(F.col("n_records"), F.lit(0))
@@ -145,7 +146,7 @@ class Validation:
     @cached_property
     def plan(self) -> DataFrame:
         """One row per upload: lineage, current, destinations, header and its status."""
-        return self._plan(first_records(record_texts(self.zone.upload_lines)))
+        return self.plan_by(first_records(record_texts(self.zone.upload_lines)))
 
     def checked_records(self, plan: DataFrame | None = None) -> DataFrame:
         """Data records of checked uploads, with feed, width and lineage attached."""
@@ -177,7 +178,7 @@ class Validation:
         lines = (record_texts(self.zone.upload_lines).join(self.uploads.select("upload_id", "feed"), "upload_id")
                  .join(self.checks, "feed", "left"))
         heads = first_records(lines, F.count_if(valid).alias("n_valid"))
-        plan = self._plan(heads).join(self.checks.drop("width"), "feed", "left")
+        plan = self.plan_by(heads).join(self.checks.drop("width"), "feed", "left")
         checked = F.col("status") == "checked"
         header_valid = F.coalesce(errors_expr(self.contracts, F.col("header_cells")) == "", F.lit(False)).cast("bigint")
         data, good = F.col("n_records") - 1, F.col("n_valid") - header_valid
