@@ -75,14 +75,14 @@ def _publish_once(spark: SparkSession, folder: str, name: str, df: DataFrame) ->
 def _follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pass a destination's notices on, and say in one more row which upload should stand there now.
 
-    ``stands`` is null in the notices themselves. In the added row, ``upload_id`` is the latest
-    upload and ``stands`` is false if several paths claim the destination. There is no such row
-    when nothing changed, as for an older version that arrives late.
+    The notices themselves have the ``role`` landed. In the added row, ``upload_id`` is the latest
+    upload, and its role is latest, or shared if several paths claim the destination. There is no
+    such row when nothing changed, as for an older version that arrives late.
     """
     path, moment, upload_id, shared = state.getOption or (None, None, None, False)
     before = (moment, upload_id, shared)
     for chunk in chunks:
-        yield chunk[["upload_id", "file_path", "landed_at"]].assign(stands=None)
+        yield chunk[["upload_id", "file_path", "landed_at"]].assign(role="landed")
         path = chunk["file_path"].iloc[0] if path is None else path
         shared = shared or bool((chunk["file_path"] != path).any())
         last = max(zip(chunk["moment"].tolist(), chunk["upload_id"].tolist()))
@@ -90,8 +90,8 @@ def _follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
             moment, upload_id = last
     state.update((path, moment, upload_id, shared))
     if before != (moment, upload_id, shared) and not before[2]:
-        yield pd.DataFrame({"upload_id": [upload_id], "file_path": [path],
-                            "landed_at": pd.Series([None], dtype="datetime64[ns]"), "stands": [not shared]})
+        last_row = chunk[["upload_id", "file_path", "landed_at"]].iloc[-1:]
+        yield last_row.assign(upload_id=upload_id, file_path=path, role="shared" if shared else "latest")
 
 
 def _followed(arrivals: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def _followed(arrivals: DataFrame) -> DataFrame:
     return (routes.select("upload_id", "file_path", "landed_at", moment.alias("moment"),
                           F.coalesce("clean_path", "file_path").alias("claimed"))
             .groupBy("claimed").applyInPandasWithState(
-                _follow, f"{NOTICE_SCHEMA}, stands boolean",
+                _follow, f"{NOTICE_SCHEMA}, role string",
                 "file_path string, moment bigint, upload_id bigint, shared boolean",
                 "update", GroupStateTimeout.NoTimeout))
 
@@ -118,7 +118,7 @@ def _validate_batch(spark: SparkSession, contract_docs: DataFrame,
     the outputs after the last batch are those of one run over the whole landing zone.
     """
     batch = stage(batch, "arrivals")
-    listing = stage(batch.where("stands is null").drop("stands").dropDuplicates(["upload_id"]), "listing")
+    listing = stage(batch.where("role = 'landed'").drop("role").dropDuplicates(["upload_id"]), "listing")
     if listing.isEmpty():
         return
     lines = lines_for(listing)
@@ -128,8 +128,8 @@ def _validate_batch(spark: SparkSession, contract_docs: DataFrame,
         "data_rows", "valid_rows", "rejected_rows", F.col("clean_path").alias("clean_dest"),
         F.col("reject_path").alias("reject_dest")), "judged")
 
-    changes = with_destinations(with_lineage(batch.where("stands is not null").drop("landed_at"))).where("well_formed")
-    good = F.col("stands") & (F.col("status") == "checked")
+    changes = with_destinations(with_lineage(batch.where("role != 'landed'").drop("landed_at"))).where("well_formed")
+    good = (F.col("role") == "latest") & (F.col("status") == "checked")
     changes = stage(changes.join(judged.select("upload_id", "status"), "upload_id", "left").select(
         "upload_id", "clean_path", "reject_path", F.coalesce(good, F.lit(False)).alias("publish")), "changes")
     outputs = Destinations(spark, clean_root)
