@@ -134,9 +134,26 @@ def _field(name: str, value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit(f"\r\n{name}: "), value), F.lit(""))
 
 
+def gzip_member(record: bytes) -> bytes:
+    """A record as a gzip member of its own, so that a reader can start at it.
+
+    Its last byte is always zero. A member ends with the highest byte of the record's size,
+    which is zero below 16 MB; a larger record is followed by an empty member.
+    """
+    member = gzip.compress(record, 6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members = (gzip_member(r.as_py())[:-1] for batch in batches for r in batch.column("record"))
+    return _table((({"value": m}, len(m)) for m in members), _arrow("value binary"))
+
+
 def write_warc(records: DataFrame, path: str, preferred: Column | None = None) -> None:
     """Write the records that ``read_arc`` gives as compressed WARC files to ``path``.
 
+    Each record is a gzip member of its own.
+
     Of records with equal payloads of at least ``SMALLEST_REVISIT`` bytes, the one with the
     largest ``preferred`` value, by default the latest, keeps the payload and the others
     refer to it. An empty payload is a record like any other.
@@ -165,9 +182,10 @@ def write_warc(records: DataFrame, path: str, preferred: Column | None = None) -
         _field("Content-Type", F.when(F.octet_length("head") > 0, "application/http;msgtype=response")
                .otherwise("application/octet-stream")),
         _field("Content-Length", F.octet_length(block).cast("string")), F.lit(END))
-    # Spark's text files hold the bytes as they are, and a record ends like a "line".
-    (rows.select(F.concat(F.encode(header, "UTF-8"), block).cast("string").alias("value"))
-     .write.option("lineSep", END).option("compression", "gzip")
+    record = F.concat(F.encode(header, "UTF-8"), block, F.lit(END.encode()))
+    # Spark's text files hold the bytes as they are, and each member ends like a "line", with a zero.
+    (rows.select(record.alias("record")).mapInArrow(_compressed, "value binary")
+     .select(F.col("value").cast("string")).write.option("lineSep", "\0")
      .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 

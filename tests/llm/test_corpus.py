@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 from math import log2
 
@@ -12,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from feedwarden.llm.archives import arc_records, read_arc, read_warc, write_warc
+from feedwarden.llm.archives import arc_records, gzip_member, read_arc, read_warc, write_warc
 from feedwarden.llm.chat import format_examples, read_turns, written_conversations
 from feedwarden.llm.licenses import scan_licenses
 from feedwarden.llm.model_scores import quality_scores, score_documents
@@ -82,6 +84,26 @@ def test_arc_files_become_warc_files(spark, tmp_path):
     assert bytes(found["2/1"]["payload"]) == b"\r\n\r\nWARC/1.1\r\n\r\n" and len(found) == 7
 
 
+def test_each_archived_record_can_be_read_alone(spark, tmp_path):
+    files = spark.createDataFrame([(arc_file(1, "text/html ", [b"one\0", b"", b"\0\r\n\r\ntwo"]),)], "content binary")
+    write_warc(read_arc(files), f"{tmp_path}/warc")
+    records = []
+    for path in (tmp_path / "warc").glob("part-*"):
+        rest = path.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            records.append(member.decompress(rest))
+            rest = member.unused_data
+    assert len(records) == 3
+    assert all(r.startswith(b"WARC/1.1\r\n") and r.endswith(b"\r\n\r\n") for r in records)
+
+
+def test_members_of_large_records_end_with_zero():
+    for size in (0, 1, (1 << 24) - 1, 1 << 24):
+        member = gzip_member(bytes(size))
+        assert member[-1] == 0 and gzip.decompress(member) == bytes(size)
+
+
 def test_cut_arc_file_is_an_error(spark):
     files = spark.createDataFrame([(arc_file(1, "text/html ", [b"page"])[:-1],)], "content binary")
     with pytest.raises(Exception, match="is cut off"):
