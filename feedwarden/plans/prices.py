@@ -2,35 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwarden.functions.cells import cell_at, typed_value
 from feedwarden.operators.asof import with_latest
 from feedwarden.operators.validation import Validation
-from feedwarden.plans.records import validation
+from feedwarden.plans.records import current_values, validation
 
 PRICES, SALES = "price_list", "till_lines"
 
 
-def _values(v: Validation, feed: str, names: list[str]) -> DataFrame:
-    """Typed values of the named columns of a feed's valid, current records."""
-    contract = v.contract_for(feed)
-    places = {c.out_name: c for c in contract.columns}
-
-    def value(name: str) -> Column:
-        c = places[name]
-        return typed_value(cell_at(F.col("cells"), c.position), c.type, contract.datetime_format).alias(name)
-
-    return (v.annotated().where((F.col("feed") == feed) & F.col("current") & (F.col("errors") == ""))
-            .select("upload_id", "line_no", "landed_at", *map(value, names)))
-
-
 def _history(v: Validation) -> DataFrame:
     names = ["sku", "currency", "valid_from", "list_price", "discount_pct"]
     latest = F.max_by(F.struct("list_price", "discount_pct", "upload_id", "line_no"),
                       F.struct("landed_at", "upload_id", "line_no"))
-    prices = _values(v, PRICES, names).groupBy("sku", "currency", "valid_from").agg(latest.alias("p"))
+    prices = current_values(v, PRICES, names).groupBy("sku", "currency", "valid_from").agg(latest.alias("p"))
     after = Window.partitionBy("sku", "currency").orderBy("valid_from")
     return prices.select("sku", "currency", "valid_from", F.lead("valid_from").over(after).alias("valid_to"), "p.*")
 
@@ -47,7 +33,7 @@ def price_till_lines(spark: SparkSession, folder: str, currency: str = "EUR") ->
     """Every sold till line with the list price in force when it was sold, if any."""
     v = validation(spark, folder)
     prices = _history(v).where(F.col("currency") == currency)
-    sold = _values(v, SALES, ["store_id", "sku", "sold_at", "unit_price"]).drop("landed_at")
+    sold = current_values(v, SALES, ["store_id", "sku", "sold_at", "unit_price"]).drop("landed_at")
     price = with_latest(sold, prices, ["sku"], F.col("sold_at"), F.col("valid_from"),
                         F.struct("valid_from", "list_price"), "price")
     return price.select("upload_id", "line_no", "store_id", "sku", "sold_at", "unit_price",

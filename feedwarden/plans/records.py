@@ -108,6 +108,19 @@ def typed_rows(v: Validation, feed: str, current_only: bool = False) -> DataFram
                     *v.typed_columns(contract, F.col("cells")))
 
 
+def current_values(v: Validation, feed: str, names: list[str]) -> DataFrame:
+    """Typed values of the named columns of a feed's valid, current records."""
+    contract = v.contract_for(feed)
+    places = {c.out_name: c for c in contract.columns}
+
+    def value(name: str) -> Column:
+        c = places[name]
+        return typed_value(cell_at(F.col("cells"), c.position), c.type, contract.datetime_format).alias(name)
+
+    return (v.annotated().where((F.col("feed") == feed) & F.col("current") & (F.col("errors") == ""))
+            .select("upload_id", "line_no", "landed_at", *map(value, names)))
+
+
 def apply_types(spark: SparkSession, folder: str, feed: str = "orders") -> DataFrame:
     """Valid records of ``feed`` with contract types, by the rule that checked them."""
     v = validation(spark, folder)
