@@ -132,10 +132,8 @@ def _validate_batch(spark: SparkSession, contract_docs: DataFrame,
     good = (F.col("role") == "latest") & (F.col("status") == "checked")
     changes = stage(changes.join(judged.select("upload_id", "status"), "upload_id", "left").select(
         "upload_id", "clean_path", "reject_path", F.coalesce(good, F.lit(False)).alias("publish")), "changes")
-    outputs = Destinations(spark, clean_root)
-    for row in changes.where("not publish").toLocalIterator():
-        outputs.withdraw(row["clean_path"])
-        outputs.withdraw(row["reject_path"])
+    Destinations(spark, clean_root).put_all(changes.where("not publish").select(
+        F.lit(None).cast("string").alias("source"), F.explode(F.array("clean_path", "reject_path")).alias("path")))
     targets = changes.where("publish").select(
         "upload_id", F.lit(True).alias("writes_clean"), F.lit(True).alias("writes_rejects"))
     if not targets.isEmpty():

@@ -9,10 +9,11 @@ from datetime import datetime
 import pytest
 
 from feedwarden.operators.contracts import load_contracts
-from feedwarden.operators.publish import FeedValidationError, ReconcileError, Run
+from feedwarden.operators.publish import Destinations, FeedValidationError, ReconcileError, Run
 from feedwarden.plans import jobs
 from feedwarden.plans.files import export_named_csv
 from feedwarden.plans.requests import validate_requests
+from feedwarden.sinks import files
 from feedwarden.sinks.writers import ERROR_COLUMN, read_rejects
 from feedwarden.sources.files import read_landed_lines
 from feedwarden.streaming import landing as S
@@ -223,3 +224,20 @@ def test_named_export_replaces_only_its_own_file(spark, scratch):
         back = export_named_csv(spark.createDataFrame(rows, "x string, y string"), folder, "report.csv")
         assert [tuple(r) for r in back.collect()] == rows
         assert sorted(os.listdir(folder)) == ["other.txt", "report.csv"]
+
+
+def test_outputs_of_many_deliveries_are_put_in_place_by_tasks(spark, tmp_path, monkeypatch):
+    outputs = Destinations(spark, str(tmp_path / "clean"))
+    for folder in (f"{outputs.incoming}/clean/0/delivery=1", f"{outputs.root}/a/one.parquet", f"{outputs.root}/a/bad/one.bad"):
+        os.makedirs(folder)
+        with open(f"{folder}/part", "w") as f:
+            f.write(folder)
+    changes = spark.createDataFrame([("clean/0/delivery=1", "a/one.parquet"), (None, "a/bad/one.bad"), (None, "a/none.bad")],
+                                    "source string, path string")
+    monkeypatch.setattr(files, "move", None)
+    for _ in range(2):  # The second time stands for a task that is run again.
+        outputs.put_all(changes)
+        with open(f"{outputs.root}/a/one.parquet/part") as f:
+            assert f.read() == f"{outputs.incoming}/clean/0/delivery=1"
+        assert os.listdir(f"{outputs.root}/a/bad") == []
+        assert sorted(os.listdir(f"{outputs.replaced}/a")) == ["bad", "one.parquet"]
