@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from feedwarden.operators.validation import Validation
+from pyspark.sql import functions as F
+
+from feedwarden.functions.cells import split_cells
+from feedwarden.operators.validation import Validation, errors_expr
 from feedwarden.plans import records, verdicts
 
 
@@ -64,3 +67,11 @@ def test_publish_history_lists_every_publishing_upload_and_the_standing_one(spar
     # Upload 1 was replaced by the re-delivery 5; bad headers (2, 7), the feed without a
     # contract (3) and the malformed path (4) never publish.
     assert got == {1: (w1, False, 2, 1), 5: (w1, True, 2, 1), 6: (w3, True, 1, 1)}
+
+
+def test_a_record_is_split_once_however_many_columns_are_checked(zone):
+    v = Validation(zone)
+    text = v.checks.select("*", F.lit("1,a,2.5,x").alias("text"))
+    checked = text.select(errors_expr(v.contracts, split_cells(F.col("text"))).alias("errors"))
+    assert checked._jdf.queryExecution().analyzed().toString().count("regexp_extract_all") == 1
+    assert checked.first()["errors"] == "made_at is not datetime"
