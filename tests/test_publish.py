@@ -241,3 +241,13 @@ def test_outputs_of_many_deliveries_are_put_in_place_by_tasks(spark, tmp_path, m
             assert f.read() == f"{outputs.incoming}/clean/0/delivery=1"
         assert os.listdir(f"{outputs.root}/a/bad") == []
         assert sorted(os.listdir(f"{outputs.replaced}/a")) == ["bad", "one.parquet"]
+
+
+def test_many_small_deliveries_are_written_by_several_tasks(spark, zone, scratch):
+    listing = spark.range(40).selectExpr(
+        "id as upload_id", "concat('src/widgets/2024/01/02/w', id, '.csv') as file_path", "timestamp'2024-01-03' as landed_at")
+    lines = zone.upload_lines.where("upload_id = 5").drop("upload_id").crossJoin(listing.select("upload_id"))
+    result = Run(spark, zone.contract_docs, listing, lines, f"{scratch}/clean").run()
+    assert {tuple(r) for r in result.reconciliation.select("published_valid", "ok").collect()} == {(2, True)}
+    parts = [n for _, _, names in os.walk(f"{scratch}/clean") for n in names if n.startswith("part-")]
+    assert len(parts) == 40 and len({n[:10] for n in parts}) > 1
