@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from hashlib import sha256
 
 import pytest
 
@@ -78,3 +79,13 @@ def test_tiny_zone_files_give_the_lines_they_were_made_of(spark, raw_root):
     one = spark.createDataFrame([(5, W1)], "upload_id bigint, file_path string")
     rows = S.read_landed_lines(spark, raw_root, one).orderBy("line_no").collect()
     assert [r["line"] for r in rows] == next(lines for u, _, _, lines in UPLOADS if u == 5)
+
+
+def test_lines_of_a_large_file_are_dealt_out(spark, tmp_path):
+    # Made-up text that hardly compresses, in one file that Spark reads in one piece.
+    texts = [sha256(str(i).encode()).hexdigest() for i in range(60_000)]
+    (tmp_path / LONG).parent.mkdir(parents=True)
+    (tmp_path / LONG).write_text("".join(f"{t}\n" for t in texts))
+    lines = S.read_landed_lines(spark, str(tmp_path), spark.createDataFrame([(1, LONG)], "upload_id bigint, file_path string"))
+    assert len([f for f in lines.inputFiles() if "/lines-" in f]) > 1
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == texts
