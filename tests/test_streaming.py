@@ -83,3 +83,17 @@ def test_outputs_follow_the_latest_version_and_clashes(spark, zone, tmp_path):
     assert seen == [{"a.parquet": 2, "b.parquet": 1}, {"a.parquet": 2, "b.parquet": 1}, {"a.parquet": 2},
                     {"a.parquet": 2}, {}, {"a.parquet": 1}]
     assert S.read_reports(spark, reports).count() == 8
+
+
+def test_streams_keep_their_state_in_few_parts(spark, tmp_path):
+    reports, ckpt = str(tmp_path / "reports"), tmp_path / "ckpt"
+    spark.createDataFrame([], S.REPORT_SCHEMA).coalesce(1).write.parquet(f"{reports}/batch=0")
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        S.feed_day_totals(spark, reports, str(tmp_path / "totals"), str(ckpt)).awaitTermination()
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    assert len([d for d in (ckpt / "state" / "0").iterdir() if d.name.isdigit()]) == S.STATE_PARTS
