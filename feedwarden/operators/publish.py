@@ -203,31 +203,38 @@ class Run:
         return {(r["feed"], kind): ceil(max((r[f"{kind}_outputs"] or 0) / TASK_OUTPUTS, (r[f"{kind}_rows"] or 0) / TASK_ROWS))
                 for r in report.where("published").groupBy("feed").agg(*sizes).orderBy("feed").collect() for kind in counts}
 
-    def _write(self, rows: DataFrame, feed: str, kind: str, folder: str, tasks: int) -> DataFrame:
-        """Write one kind of output of a feed, a folder per delivery; returns what is found there."""
+    def _write(self, rows: DataFrame, feed: str, kind: str, folder: str, tasks: int) -> None:
+        """Write one kind of output of a feed, a folder per delivery."""
         contract = self.contracts[feed]
-        key, cells = delivery_column(contract), F.col("cells")
-        clean = kind == "clean"
+        cells, clean = F.col("cells"), kind == "clean"
         mine = rows.where((F.col("feed") == feed) & F.col(f"writes_{kind}") &
                           (F.col("errors") == "" if clean else F.col("errors") != ""))
         columns = typed_columns(contract, cells) if clean else reject_columns(contract, cells)
         share = [] if self.single_files else [F.floor(F.col("line_no") / TASK_ROWS)]
+        key = delivery_column(contract)
         writer = mine.repartition(tasks, "upload_id", *share).select(
             *columns, F.col("upload_id").alias(key)).write.partitionBy(key)
         if clean:
             writer.parquet(folder)
-            found = self.spark.read.schema(f"{contract.typed_ddl()}, `{key}` bigint").parquet(folder)
         else:
             writer.options(**CSV_OPTIONS).csv(folder)
-            found = self.spark.read.options(**CSV_OPTIONS).schema(
-                f"{contract.string_ddl()}, `{ERROR_COLUMN}` string, `{key}` bigint").csv(folder)
-        return found.groupBy(F.col(key).alias("upload_id")).agg(
+
+    def _found(self, kind: str) -> DataFrame:
+        """Rows and first file of each delivery's written output of one kind, all feeds in one scan.
+
+        Rows are only counted, so no column is read and the feeds' schemas do not matter.
+        """
+        reader = self.spark.read.schema("row string").option("recursiveFileLookup", "true")
+        folder = escape_glob(f"{self.destinations.incoming}/{kind}")
+        found = reader.parquet(folder) if kind == "clean" else reader.options(**CSV_OPTIONS).csv(folder)
+        delivery = F.regexp_extract("_metadata.file_path", "=(-?[0-9]+)/[^/]*$", 1).cast("bigint")
+        return found.groupBy(delivery.alias("upload_id")).agg(
             F.count("*").alias("n"), F.min("_metadata.file_name").alias("file")).withColumn("kind", F.lit(kind))
 
-    def _reconcile(self, report: DataFrame, found: list[DataFrame]) -> DataFrame:
+    def _reconcile(self, report: DataFrame, kinds: set[str]) -> DataFrame:
         counts = self.spark.createDataFrame([], "upload_id bigint, n bigint, file string, kind string")
-        for df in found:
-            counts = counts.unionByName(df)
+        for kind in sorted(kinds):
+            counts = counts.unionByName(self._found(kind))
         counts = counts.groupBy("upload_id").pivot("kind", ["clean", "rejects"]).agg(
             F.sum("n").alias("n"), F.min("file").alias("file"))
         sent = report.join(counts, "upload_id", "left")
@@ -265,10 +272,9 @@ class Run:
             sizes = self._sizes(report)
             folders = {output: f"{output[1]}/{i}" for i, output in enumerate(sizes)}
             with ThreadPoolExecutor(THREADS) as pool:
-                found = list(pool.map(
-                    lambda f: self._write(rows, *f, f"{self.destinations.incoming}/{folders[f]}", sizes[f]),
-                    (f for f in folders if sizes[f])))
-            reconciliation = self._reconcile(report, found)
+                list(pool.map(lambda f: self._write(rows, *f, f"{self.destinations.incoming}/{folders[f]}", sizes[f]),
+                              (f for f in folders if sizes[f])))
+            reconciliation = self._reconcile(report, {kind for (_, kind), tasks in sizes.items() if tasks})
             if bad := reconciliation.where("not ok").count():
                 raise ReconcileError(f"{bad} deliveries read back other row counts than were sent; "
                                      "nothing was published", reconciliation)

@@ -3,10 +3,12 @@ and replacement on re-runs."""
 
 from __future__ import annotations
 
+import json
 import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql.readwriter import DataFrameReader
 
 from feedwarden.operators.contracts import load_contracts
 from feedwarden.operators.publish import Destinations, FeedValidationError, ReconcileError, Run
@@ -18,7 +20,7 @@ from feedwarden.sinks.writers import ERROR_COLUMN, read_rejects
 from feedwarden.sources.files import read_landed_lines
 from feedwarden.streaming import landing as S
 
-from tiny_zone import HEADER, W1, W2
+from tiny_zone import HEADER, W1, W2, WIDGETS_CONTRACT
 
 
 def test_landing_zone_run_publishes_and_reconciles(spark, zone, raw_root, scratch):
@@ -72,6 +74,24 @@ def test_rerun_replaces_output_and_removes_stale_rejects(spark, zone, tmp_path,
     assert spark.read.parquet(f"{clean}/{rep['clean_path']}").count() == 1
 
 
+def test_outputs_of_all_feeds_are_read_back_in_one_scan_of_each_kind(spark, scratch, monkeypatch):
+    feeds, at = ["bolts", "nuts", "widgets"], datetime(2024, 1, 3)
+    docs = spark.createDataFrame([(f"schemas/{f}.schema.json", json.dumps(WIDGETS_CONTRACT | {"feed_name": f}), at) for f in feeds],
+                                 "doc_path string, body string, modified_at timestamp")
+    listing = spark.createDataFrame([(i, f"src/{f}/2024/01/02/{f}.csv", at) for i, f in enumerate(feeds)],
+                                    "upload_id bigint, file_path string, landed_at timestamp")
+    lines = spark.createDataFrame([(i, n, line) for i in range(3) for n, line in enumerate(
+        [HEADER, *["1,a,1.0,"] * (i + 1), "x,a,1.0,"], 1)], "upload_id bigint, line_no bigint, line string")
+    read = []
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameReader, name, lambda self, path, plain=getattr(DataFrameReader, name): (
+            read.append(path), plain(self, path))[1])
+    result = Run(spark, docs, listing, lines, f"{scratch}/clean").run()
+    assert len([p for p in read if ".incoming/" in p]) == 2
+    assert sorted(map(tuple, result.reconciliation.select(
+        "upload_id", "published_valid", "published_rejected", "ok").collect())) == [(i, i + 1, 1, True) for i in range(3)]
+
+
 def test_colliding_deliveries_are_counted_but_written_nowhere(spark, zone, tmp_path, scratch):
     # Two made-up versions of one extract under names that share a clean destination.
     v1 = "src/widgets/2024/02/01/widgets_20240201.v1.csv"
