@@ -16,7 +16,7 @@ from feedwarden.operators.publish import reject_columns, typed_columns
 from feedwarden.operators.validation import Validation, padded
 from feedwarden.plans.records import csv_encode_cells
 from feedwarden.plans.jobs import current_uploads
-from feedwarden.session import fresh_folder
+from feedwarden.session import fresh_folder, stage
 from feedwarden.sinks import files, writers
 from feedwarden.sources.files import list_files, read_landed_lines
 from feedwarden.sources.tables import LandingZone
@@ -74,7 +74,10 @@ def scan_typed(spark: SparkSession, raw_root: str, uploads: DataFrame, contract:
 def parse_mode_report(spark: SparkSession, raw_root: str, uploads: DataFrame,
                       contract: Contract) -> DataFrame:
     """Per file of the feed: records and what each parse mode yields."""
-    listing, lines = feed_lines(spark, raw_root, uploads, contract.feed)
+    return _mode_report(*feed_lines(spark, raw_root, uploads, contract.feed), contract)
+
+
+def _mode_report(listing: DataFrame, lines: DataFrame, contract: Contract) -> DataFrame:
     counts = S.mode_counts(S.data_records(lines), contract)
     out = listing.select("upload_id").join(counts, "upload_id", "left")
     zero = F.lit(0).cast("bigint")
@@ -90,12 +93,12 @@ def failfast_files(spark: SparkSession, raw_root: str, uploads: DataFrame,
     """Fail-fast reads of each file on its own, keeping the files that read cleanly.
 
     Which files would fail is decided by one grouped pass; the fail-fast read then runs
-    once over the files that pass, so a malformed file can never reach it.
+    once over the files that pass, so a malformed file can never reach it. Both start from
+    the same numbered lines, as reading the files again would cost as much as the checks.
     """
-    report = parse_mode_report(spark, raw_root, uploads, contract)
-    good = current_uploads(uploads, contract.feed).join(
-        report.where("failfast_ok").select("upload_id"), "upload_id", "left_semi")
-    return scan_typed(spark, raw_root, uploads, contract, "failfast", listing=good)
+    listing, lines = feed_lines(spark, raw_root, uploads, contract.feed)
+    good = stage(_mode_report(listing, lines, contract).where("failfast_ok").select("upload_id"), "well-formed")
+    return S.typed_read(S.data_records(lines.join(good, "upload_id", "left_semi")), contract, "failfast")
 
 
 def _feed_validation(spark: SparkSession, raw_root: str, contract_docs: DataFrame,

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from feedwarden.operators import scans as S
 from feedwarden.operators.contracts import fixed_contract
+from feedwarden.plans import files as FP
 
 CONTRACT = fixed_contract("t", "yyyy-MM-dd", [("a", "int", False), ("b", "str", False)])
 
@@ -45,3 +46,19 @@ def test_failfast_never_judges_the_header(spark):
     df = lines(spark, [(1, 1, "header,row,with,more,cells"), (1, 2, "1,x")])
     typed = S.typed_read(S.data_records(df), CONTRACT, "failfast")
     assert typed.where(F.col("a") == 1).count() == 1
+
+
+def test_failfast_files_are_read_once_and_never_raise(spark, tmp_path, monkeypatch):
+    """Made-up files: one is well-formed, one has a malformed record."""
+    folder = tmp_path / "s/t/2024/01/01"
+    folder.mkdir(parents=True)
+    (folder / "good.csv").write_text("a,b,more\n1,x\n\n2,\n")
+    (folder / "bad.csv").write_text("a,b\n3,y\nzz,y\n")
+    uploads = spark.createDataFrame([(1, "s/t/2024/01/01/good.csv"), (2, "s/t/2024/01/01/bad.csv")],
+                                    "upload_id bigint, file_path string").selectExpr("*", "timestamp'2024-01-02' as landed_at")
+    reads, read = [], FP.read_landed_lines
+    monkeypatch.setattr(FP, "read_landed_lines", lambda *a: reads.append(a) or read(*a))
+    typed = FP.failfast_files(spark, str(tmp_path), uploads, CONTRACT)
+    assert sorted(tuple(r) for r in typed.collect()) == [(1, "x"), (2, None)]
+    assert typed.count() == 2 and typed.select("b").count() == 2
+    assert len(reads) == 1
